@@ -6,11 +6,8 @@ that differs from the registry never shifts or drops a column.
 
 from __future__ import annotations
 
-import io
-import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,23 +64,25 @@ def list_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
     return sorted(listing.inputFiles())
 
 
-class WorkbookArchive(ValueError):
-    """A zip archive that is an Office workbook, not a bundle of CSV files."""
-
-
 ZIP_RECORD_SCHEMA = "archive string, member string, line long, fields array<string>"
 
 
 def _zip_records(exclude: str, batch_rows: int):
+    """The per-archive task. It is a closure over stdlib and pandas only, so it
+    ships to Python workers by value and needs nothing else installed there."""
     import csv
+    import io
+    import zipfile
+
+    import pandas as pd
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches):
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
                     names = archive.namelist()
                     if "[Content_Types].xml" in names:
-                        raise WorkbookArchive(f"{path} is a workbook archive, not CSV files")
+                        raise ValueError(f"workbook archive, not CSV files: {path}")
                     for member in names:
                         lower = member.lower()
                         if not lower.endswith(".csv") or (exclude and exclude.lower() in lower):
@@ -94,7 +93,11 @@ def _zip_records(exclude: str, batch_rows: int):
                             lines: list[int] = []
                             for n, record in enumerate(csv.reader(text)):
                                 if n == 0:
-                                    continue  # each member carries its own header
+                                    # the member's own header: kept as a marker row
+                                    # (line 0, no fields) so empty members still count
+                                    rows.append(None)
+                                    lines.append(0)
+                                    continue
                                 rows.append([v if v != "" else None for v in record])
                                 lines.append(n)
                                 if len(rows) >= batch_rows:
@@ -112,8 +115,10 @@ def read_zipped_records(spark: SparkSession, paths: str | Sequence[str], exclude
 
     Members whose name does not end in ``.csv`` or contains ``exclude`` (case
     insensitive) are skipped; all other members are read, each without its
-    header line. An archive holding ``[Content_Types].xml`` raises
-    :class:`WorkbookArchive`. Records stream out in bounded Arrow batches.
+    header line, which becomes a marker row with ``line`` 0 and no fields.
+    An archive holding ``[Content_Types].xml`` is a workbook and fails the job
+    with "workbook archive, not CSV files". Records stream out in bounded
+    Arrow batches.
     """
     archives = (spark.read.format("binaryFile")
                 .load(paths if isinstance(paths, str) else list(paths))
