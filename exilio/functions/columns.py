@@ -33,6 +33,7 @@ def compact_key(*parts: ColumnOrName) -> Column:
 
 
 _TEN_DIGITS = re.compile(r"\d{10}")
+_ISO_DAY = re.compile(r"\d{4}-\d{2}-\d{2}")
 
 
 def stamp_to_date(stamp: str | int) -> _dt.date:
@@ -45,6 +46,8 @@ def stamp_to_date(stamp: str | int) -> _dt.date:
     if _TEN_DIGITS.fullmatch(text):
         return _dt.datetime.strptime(text, "%Y%m%d%H").date()
     try:
+        if not _ISO_DAY.fullmatch(text):
+            raise ValueError(text)
         return _dt.date.fromisoformat(text)
     except ValueError as exc:
         raise ValueError(f"intake stamp {text!r} is neither yyyyMMddHH nor yyyy-MM-dd") from exc
