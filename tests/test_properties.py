@@ -44,5 +44,6 @@ def test_dashboard_sums_its_inputs(spark, folder):
     g7 = written["dashboard_summary_kpi"]
     assert g7.agg(F.sum("total_applied")).collect()[0][0] == \
         written["asylum_requests_kpi"].agg(F.sum("applied")).collect()[0][0]
+    first_rows = g7.count()
     rerun = jobs.refresh_gold(spark, silver, root)
-    assert rerun["dashboard_summary_kpi"].count() == g7.count()
+    assert rerun["dashboard_summary_kpi"].count() == first_rows
