@@ -77,7 +77,7 @@ def flow_edges(applications: DataFrame) -> DataFrame:
     return weights.where(F.col("w") > 0)
 
 
-def attraction_scores(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
+def attraction_scores(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
                       steps_per_check: int = 10, max_steps: int = 1_000) -> DataFrame:
     """Damped random-walk (PageRank) scores with uniform teleport and dangling mass.
 
@@ -85,7 +85,9 @@ def attraction_scores(edges: DataFrame, damping: float = 0.85, tolerance: float
     normalised solution of ``x = 1 + damping * P^T x`` (``P`` the out-weight
     normalised links, zero rows for nodes without out-links), so each step
     needs only the links and the previous ``x``, and one global sum at the end.
-    Stops when no ``x`` changes by more than ``tolerance`` relative.
+    Stops when no ``x`` changes by more than ``tolerance`` relative over a
+    block of steps; the remaining error is then below
+    ``tolerance * damping / (1 - damping)`` relative.
     """
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     links = _cut(edges.join(out_weight, "src")
