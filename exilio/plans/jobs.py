@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from exilio.operators.standardize import standardise
 from exilio.plans import kpi
 from exilio.sources import jdbc, lake
-from exilio.sources.datasets import DEFAULT_POPULATION_YEARS, Dataset, by_table
-from exilio.sources.landed import read_landed_table
+from exilio.sources.datasets import DEFAULT_POPULATION_YEARS, Dataset, by_entity, by_table
+from exilio.sources.landed import bind_by_position, read_landed_table
 
 #: Intake stamp used when a job is not given one (yyyyMMddHH).
 DEFAULT_STAMP = "2026011509"
@@ -55,6 +55,16 @@ def standardise_extract(spark: SparkSession, folder: str, table: str,
     return write_silver(spark, landed_silver(spark, folder, table, stamp), root, ds)
 
 
+def standardise_frame(spark: SparkSession, snapshot: DataFrame, entity: str,
+                      stamp: str | int = DEFAULT_STAMP, root: str | None = None) -> DataFrame:
+    """Standardise an extract already loaded as a DataFrame (bound by position) and
+    replace its silver table; returns the stored table."""
+    ds = by_entity(entity)
+    root = root or lake.new_run_folder(spark, f"silver-{ds.entity}")
+    stamped = lake.stamp_rows(bind_by_position(snapshot, ds), stamp)
+    return write_silver(spark, standardise(stamped, ds, stamp), root, ds)
+
+
 def standardise_asylum_applications(spark: SparkSession, folder: str) -> DataFrame:
     return standardise_extract(spark, folder, "asylum_applications")
 
