@@ -5,6 +5,8 @@ the graph holds at most one edge per pair however many rows feed it. Each
 iteration is a join plus a grouped aggregate; several iterations are chained
 into one plan and the result is checkpointed to the shared folder before the
 convergence check, which keeps lineage short and survives lost executors.
+The link and node tables (one row per country pair or country) are broadcast
+once their size is checked, so a step costs a single shuffle.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exilio.operators.relational import bounded_broadcast
 from exilio.sources import lake
 from exilio.sources.datasets import ASYLUM_ISO, ORIGIN_ISO, by_table
 from exilio.sources.landed import read_landed_table
@@ -42,7 +45,7 @@ def connected_components(edges: DataFrame, steps_per_check: int = 4, max_steps:
     """
     loops = edges.select(F.col("src").alias("node")).distinct()
     spread = edges.unionByName(loops.select(F.col("node").alias("src"), F.col("node").alias("dst")))
-    spread = _cut(spread)
+    spread = bounded_broadcast(_cut(spread))
     labels = _cut(loops.select("node", F.col("node").alias("component")))
     steps = 0
     while steps < max_steps:
@@ -77,7 +80,7 @@ def flow_edges(applications: DataFrame) -> DataFrame:
     return weights.where(F.col("w") > 0)
 
 
-def attraction_scores(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
+def attraction_scores(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
                       steps_per_check: int = 10, max_steps: int = 1_000) -> DataFrame:
     """Damped random-walk (PageRank) scores with uniform teleport and dangling mass.
 
@@ -86,23 +89,26 @@ def attraction_scores(edges: DataFrame, damping: float = 0.85, tolerance: float
     normalised links, zero rows for nodes without out-links), so each step
     needs only the links and the previous ``x``, and one global sum at the end.
     Stops when no ``x`` changes by more than ``tolerance`` relative over a
-    block of steps; the remaining error is then below
-    ``tolerance * damping / (1 - damping)`` relative.
+    block of steps; the remaining relative error is then about
+    ``tolerance * d / (1 - d)`` with ``d = damping ** steps_per_check``.
     """
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_out"))
-    links = _cut(edges.join(out_weight, "src")
-                 .select("src", "dst", (F.col("w").cast("double") / F.col("_out")).alias("p")))
-    nodes = _cut(edges.select(F.col("src").alias("node"))
-                 .unionByName(edges.select(F.col("dst").alias("node"))).distinct())
-    x = _cut(nodes.withColumn("x", F.lit(1.0)))
+    links = bounded_broadcast(_cut(
+        edges.join(out_weight, "src")
+        .select("src", "dst", (F.col("w").cast("double") / F.col("_out")).alias("p"))))
+    nodes = bounded_broadcast(_cut(edges.select(F.col("src").alias("node"))
+                                   .unionByName(edges.select(F.col("dst").alias("node"))).distinct()))
+    zero = nodes.select("node", F.lit(0.0).alias("c"))
+    # start from 1 / (1 - damping), the solution when every node has out-links
+    x = _cut(nodes.withColumn("x", F.lit(1.0 / (1.0 - damping))))
     steps = 0
     while steps < max_steps:
         current = x
         for _ in range(steps_per_check):
             inflow = (links.join(current, links["src"] == current["node"])
-                      .groupBy(F.col("dst").alias("_dst")).agg(F.sum(F.col("p") * F.col("x")).alias("_in")))
-            current = (nodes.join(inflow, nodes["node"] == inflow["_dst"], "left")
-                       .select("node", (F.lit(1.0) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x")))
+                      .select(F.col("dst").alias("node"), (F.col("p") * F.col("x")).alias("c")))
+            current = (inflow.unionByName(zero)
+                       .groupBy("node").agg((F.lit(1.0) + F.lit(damping) * F.sum("c")).alias("x")))
         current = _cut(current)
         steps += steps_per_check
         moved = (current.join(x.withColumnRenamed("x", "_before"), "node")

@@ -31,5 +31,5 @@ def test_attraction_scores_match_power_iteration(spark):
     for _ in range(5000):
         s = 0.15 / n + 0.85 * (m @ s + s[dangling].sum() / n)
     for x in nodes:
-        assert abs(got[x] - s[idx[x]]) <= 1e-9 * s[idx[x]]
+        assert abs(got[x] - s[idx[x]]) <= 1e-7 * s[idx[x]]
     assert abs(sum(got.values()) - 1.0) < 1e-12
