@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as _dt
 import re
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -96,16 +96,3 @@ def first_known(*cols: ColumnOrName) -> Column:
 def zero_if_null(c: ColumnOrName) -> Column:
     """Missing or NULL measure becomes 0."""
     return F.coalesce(_col(c), F.lit(0))
-
-
-def relative_change(value: ColumnOrName, partition: list[ColumnOrName],
-                    order: list[Column]) -> Column:
-    """(current − previous) / previous within ``partition`` by ``order``.
-
-    NULL on a series' first row, when the previous value is 0, and when either
-    value is NULL. Gaps are not filled: the previous row is the previous
-    observation, whatever its distance.
-    """
-    w = Window.partitionBy(*[_col(p) for p in partition]).orderBy(*order)
-    prev = F.lag(_col(value)).over(w)
-    return F.try_divide((_col(value) - prev).cast("double"), prev.cast("double"))
