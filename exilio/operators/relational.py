@@ -1,6 +1,8 @@
 """Joins and aggregations shared by the KPI tables.
 
-All joins are equi-joins in which a NULL key never matches. Lookups against the
+All joins are equi-joins in which a NULL key never matches. Full outer
+alignments are split into inner and anti joins so a hot key can be spread
+over several tasks. Lookups against the
 country population table are broadcast only after their size is checked; past
 the bound they fall back to a shuffle join planned by Spark.
 """
@@ -66,6 +68,24 @@ def wide_population_lookup(indicators: DataFrame) -> DataFrame:
                         F.min("v")).alias("population")))
 
 
+def full_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Full outer equi-join on ``keys`` in which a NULL key never matches.
+
+    Same rows and columns as ``left.join(right, keys, "full")`` (keys first,
+    taken from whichever side has them), written as matched pairs plus
+    left-only plus right-only rows. Spark's adaptive execution can split a hot
+    key in the inner and anti joins, which it cannot do inside a full outer
+    sort-merge join; each side is still shuffled once, since the branches
+    share their exchanges.
+    """
+    keys = list(keys)
+    matched = left.join(right, keys, "inner")
+    left_only = left.join(right.select(*keys).distinct(), keys, "left_anti")
+    right_only = right.join(left.select(*keys).distinct(), keys, "left_anti")
+    return (matched.unionByName(left_only, allowMissingColumns=True)
+            .unionByName(right_only, allowMissingColumns=True))
+
+
 def sum_by(df: DataFrame, keys: Sequence[str | Column], measures: Mapping[str, str]) -> DataFrame:
     """Grouped sums (``out <- in``). NULLs are skipped; an all-NULL group is NULL."""
     return df.groupBy(*keys).agg(*[F.sum(src).alias(out) for out, src in measures.items()])

@@ -20,12 +20,6 @@ from exilio.sources.datasets import ASYLUM_ISO, ORIGIN_ISO, by_table
 from exilio.sources.landed import read_landed_table
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint in the shared folder."""
-    lake.shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def corridor_edges(applications: DataFrame) -> DataFrame:
     """Undirected edges ``(src, dst)`` in both directions between host and origin codes.
 
@@ -45,15 +39,15 @@ def connected_components(edges: DataFrame, steps_per_check: int = 4, max_steps:
     """
     loops = edges.select(F.col("src").alias("node")).distinct()
     spread = edges.unionByName(loops.select(F.col("node").alias("src"), F.col("node").alias("dst")))
-    spread = bounded_broadcast(_cut(spread))
-    labels = _cut(loops.select("node", F.col("node").alias("component")))
+    spread = bounded_broadcast(lake.materialize(spread))
+    labels = lake.materialize(loops.select("node", F.col("node").alias("component")))
     steps = 0
     while steps < max_steps:
         current = labels
         for _ in range(steps_per_check):
             current = (spread.join(current, spread["src"] == current["node"])
                        .groupBy(F.col("dst").alias("node")).agg(F.min("component").alias("component")))
-        current = _cut(current)
+        current = lake.materialize(current)
         steps += steps_per_check
         changed = (current.join(labels.withColumnRenamed("component", "_before"), "node")
                    .where(F.col("component") != F.col("_before")).limit(1).count())
@@ -93,14 +87,14 @@ def attraction_scores(edges: DataFrame, damping: float = 0.85, tolerance: float
     ``tolerance * d / (1 - d)`` with ``d = damping ** steps_per_check``.
     """
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_out"))
-    links = bounded_broadcast(_cut(
+    links = bounded_broadcast(lake.materialize(
         edges.join(out_weight, "src")
         .select("src", "dst", (F.col("w").cast("double") / F.col("_out")).alias("p"))))
-    nodes = bounded_broadcast(_cut(edges.select(F.col("src").alias("node"))
+    nodes = bounded_broadcast(lake.materialize(edges.select(F.col("src").alias("node"))
                                    .unionByName(edges.select(F.col("dst").alias("node"))).distinct()))
     zero = nodes.select("node", F.lit(0.0).alias("c"))
     # start from 1 / (1 - damping), the solution when every node has out-links
-    x = _cut(nodes.withColumn("x", F.lit(1.0 / (1.0 - damping))))
+    x = lake.materialize(nodes.withColumn("x", F.lit(1.0 / (1.0 - damping))))
     steps = 0
     while steps < max_steps:
         current = x
@@ -109,7 +103,7 @@ def attraction_scores(edges: DataFrame, damping: float = 0.85, tolerance: float
                       .select(F.col("dst").alias("node"), (F.col("p") * F.col("x")).alias("c")))
             current = (inflow.unionByName(zero)
                        .groupBy("node").agg((F.lit(1.0) + F.lit(damping) * F.sum("c")).alias("x")))
-        current = _cut(current)
+        current = lake.materialize(current)
         steps += steps_per_check
         moved = (current.join(x.withColumnRenamed("x", "_before"), "node")
                  .agg(F.max(F.abs(F.col("x") - F.col("_before")) / F.col("x"))).collect()[0][0])

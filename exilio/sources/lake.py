@@ -48,6 +48,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Store ``df`` as a reliable checkpoint in the shared folder and read it from there.
+
+    Cuts lineage (a lost executor does not recompute the whole chain) and fixes
+    the rows of a plan that would otherwise be evaluated more than once.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder for one run's lake, under the shared folder."""
     return f"{shared_folder(spark)}/exilio/{label}-{uuid.uuid4().hex[:12]}"
