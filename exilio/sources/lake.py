@@ -12,6 +12,7 @@ costs no extra job.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
@@ -24,6 +25,8 @@ from exilio.sources.datasets import Dataset
 
 STAMP_COLUMN = "intakeDate"
 
+log = logging.getLogger(__name__)
+
 
 class SnapshotMissing(LookupError):
     """The requested intake stamp is not in a dataset's bronze history."""
@@ -125,5 +128,9 @@ def observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def observed_rows(obs: Observation) -> int:
-    return int(obs.get["rows"])
+def observed_rows(obs: Observation, name: str | None = None) -> int:
+    """The observed row count, logged under ``name`` once the consuming action has run."""
+    rows = int(obs.get["rows"])
+    if name:
+        log.info("%s: %d rows", name, rows)
+    return rows
