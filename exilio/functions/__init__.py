@@ -8,6 +8,7 @@ from exilio.functions.columns import (
     per_100k,
     positive_ratio,
     ratio,
+    relative_change,
     slot_key,
     stamp_to_date,
     stamp_to_int,
@@ -23,6 +24,7 @@ __all__ = [
     "per_100k",
     "positive_ratio",
     "ratio",
+    "relative_change",
     "slot_key",
     "snake_case",
     "snake_case_columns",

@@ -96,3 +96,8 @@ def first_known(*cols: ColumnOrName) -> Column:
 def zero_if_null(c: ColumnOrName) -> Column:
     """Missing or NULL measure becomes 0."""
     return F.coalesce(_col(c), F.lit(0))
+
+
+def relative_change(value: ColumnOrName, previous: ColumnOrName) -> Column:
+    """(value − previous) / previous as a fraction; NULL when previous is 0 or either is NULL."""
+    return F.try_divide((_col(value) - _col(previous)).cast("double"), _col(previous).cast("double"))

@@ -91,6 +91,11 @@ def sum_by(df: DataFrame, keys: Sequence[str | Column], measures: Mapping[str, s
     return df.groupBy(*keys).agg(*[F.sum(src).alias(out) for out, src in measures.items()])
 
 
+def mean_by(df: DataFrame, keys: Sequence[str | Column], measures: Sequence[str]) -> DataFrame:
+    """Grouped unweighted means of the non-NULL values; each keeps its column name."""
+    return df.groupBy(*keys).agg(*[F.avg(m).alias(m) for m in measures])
+
+
 def by_country(kpi: DataFrame, role: str, sums: Mapping[str, str],
                means: Sequence[str]) -> DataFrame:
     """Re-key a KPI table to (year, country_iso, country) of one role, then sum and average.
@@ -127,4 +132,5 @@ def align_all(parts: Mapping[str, DataFrame], keys: Sequence[str],
 
 
 def with_compact_id(df: DataFrame, *parts: str, name: str = "id") -> DataFrame:
+    """Attach a gold key: ``parts`` joined by ``_`` with NULL parts skipped."""
     return df.withColumn(name, compact_key(*parts))

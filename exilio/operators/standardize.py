@@ -31,6 +31,12 @@ def year_columns(columns: Sequence[str]) -> dict[int, str]:
     return out
 
 
+def year_headers(df: DataFrame) -> DataFrame:
+    """Rename wide year columns (``2015 [YR2015]``, ``2015_[yr2015]``, ``2015``) to ``yr2015``."""
+    renames = {c: f"yr{y}" for y, c in year_columns(df.columns).items() if c != f"yr{y}"}
+    return df.withColumnsRenamed(renames) if renames else df
+
+
 def unpivot_years(df: DataFrame, ids: Sequence[str], years: Sequence[int],
                   value: str = "population") -> DataFrame:
     """Wide to long: one ``(year, value)`` row per listed year column.
@@ -48,6 +54,11 @@ def unpivot_years(df: DataFrame, ids: Sequence[str], years: Sequence[int],
     return df.select(*ids, F.inline(cells))
 
 
+def with_key(df: DataFrame, name: str, parts: Sequence[str]) -> DataFrame:
+    """Attach a silver key: ``parts`` as text joined by ``_``, NULL parts keeping empty slots."""
+    return df.withColumn(name, slot_key(*parts))
+
+
 def standardise(snapshot: DataFrame, dataset: Dataset, stamp: str | int,
                 population_years: Sequence[int] = DEFAULT_POPULATION_YEARS,
                 hook: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -68,7 +79,8 @@ def standardise(snapshot: DataFrame, dataset: Dataset, stamp: str | int,
     df = df.withColumn("intake_date", F.col("intake_date").cast("int"))
     by_date = F.lit(day).alias("by_date")
     if dataset.is_wide_population:
-        long = unpivot_years(df, ["country_code", "country_name", "intake_date"], population_years)
+        long = unpivot_years(year_headers(df), ["country_code", "country_name", "intake_date"],
+                             population_years)
         return long.select("country_code", "country_name", "intake_date", "year", "population", by_date)
     sources = [c for c in df.columns if c != "intake_date"]
     key = slot_key(*[snake_case(p) for p in dataset.key_parts]).alias(dataset.key_column)

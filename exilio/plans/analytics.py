@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from exilio.functions.columns import per_100k, positive_ratio, ratio
+from exilio.functions.columns import per_100k, positive_ratio, ratio, relative_change
 from exilio.operators.relational import bounded_broadcast, wide_population_lookup
 from exilio.plans import kpi
 from exilio.sources.datasets import ASYLUM_ISO, ORIGIN_ISO, RESETTLEMENT_ISO, by_table
@@ -106,7 +106,7 @@ def application_growth_by_host(applications: DataFrame) -> DataFrame:
     series = _host_series(applications).withColumn("previous_applied", F.lag("applied").over(w))
     return series.select(
         ASYLUM_ISO, "year", "applied", "previous_applied",
-        ratio(F.col("applied") - F.col("previous_applied"), "previous_applied").alias("change"))
+        relative_change("applied", "previous_applied").alias("change"))
 
 
 def applications_rolling_average(applications: DataFrame, years: int = 3) -> DataFrame:

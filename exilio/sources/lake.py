@@ -122,6 +122,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_gold(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored KPI table, for use as the input of another."""
+    return read_table(spark, gold_path(root, name))
+
+
 def observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """Attach a row counter that fills in when an action consumes ``df``."""
     obs = Observation(name)

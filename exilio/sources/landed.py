@@ -142,3 +142,10 @@ def bind_records(records: DataFrame, dataset: Dataset) -> DataFrame:
     cols = [_parse_cell(F.col("fields")[i], kind).alias(name)
             for i, (name, kind) in enumerate(dataset.columns)]
     return records.select(*cols)
+
+
+def read_zipped_csv(spark: SparkSession, paths: str | Sequence[str], dataset: Dataset,
+                    exclude: str = "footnotes") -> DataFrame:
+    """Typed rows of a dataset from every CSV member of landed zip archives."""
+    records = read_zipped_records(spark, paths, exclude)
+    return bind_records(records.where(F.col("line") > 0), dataset)

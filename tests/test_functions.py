@@ -1,8 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
-
 from exilio.functions import (
     any_equals,
     compact_key,
@@ -70,3 +68,13 @@ def test_round_half_up_matches_integer_rule(spark):
     got = {(r.n, r.d): r.r for r in df.select("n", "d", positive_ratio("n", "d").alias("r")).collect()}
     for (n, d), r in got.items():
         assert r == ((2000 * n + d) // (2 * d)) / 1000.0
+
+
+def test_year_headers_and_unpivot(spark):
+    from exilio.operators.standardize import unpivot_years, year_headers
+    # made-up wide row with raw provider headers
+    df = spark.createDataFrame([("AAA", 1, None, 3)], ["code", "1990 [YR1990]", "2000 [YR2000]", "yr2015"])
+    renamed = year_headers(df)
+    assert renamed.columns == ["code", "yr1990", "yr2000", "yr2015"]
+    long = unpivot_years(renamed, ["code"], [2000, 2015]).collect()
+    assert [tuple(r) for r in long] == [("AAA", 2000, None), ("AAA", 2015, 3)]
