@@ -73,7 +73,8 @@ def test_round_half_up_matches_integer_rule(spark):
 def test_year_headers_and_unpivot(spark):
     from exilio.operators.standardize import unpivot_years, year_headers
     # made-up wide row with raw provider headers
-    df = spark.createDataFrame([("AAA", 1, None, 3)], ["code", "1990 [YR1990]", "2000 [YR2000]", "yr2015"])
+    df = spark.createDataFrame([("AAA", 1, None, 3)],
+                               "code string, `1990 [YR1990]` long, `2000 [YR2000]` long, yr2015 long")
     renamed = year_headers(df)
     assert renamed.columns == ["code", "yr1990", "yr2000", "yr2015"]
     long = unpivot_years(renamed, ["code"], [2000, 2015]).collect()
