@@ -18,11 +18,11 @@ from exilio.functions.columns import slot_key, stamp_to_date, stamp_to_int
 from exilio.functions.names import snake_case, snake_case_columns
 from exilio.sources.datasets import DEFAULT_POPULATION_YEARS, Dataset
 
-_YEAR_HEADER = re.compile(r"(?:yr)?(\d{4})(?:_\[yr\d{4}\])?")
+_YEAR_HEADER = re.compile(r"(?:yr)?(\d{4})(?:[_ ]\[yr\d{4}\])?", re.IGNORECASE)
 
 
 def year_columns(columns: Sequence[str]) -> dict[int, str]:
-    """Map a year to its wide column: ``yr2015``, ``2015`` or ``2015_[yr2015]``."""
+    """Map a year to its wide column: ``yr2015``, ``2015``, ``2015 [YR2015]`` or ``2015_[yr2015]``."""
     out: dict[int, str] = {}
     for c in columns:
         m = _YEAR_HEADER.fullmatch(c)
