@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from exilio.functions.columns import compact_key
 
-#: Largest lookup (rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+#: Largest lookup (rows) broadcast to every task: about 10 MB of country-year rows.
+BROADCAST_ROW_LIMIT = 250_000
 
 
 def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
