@@ -74,6 +74,42 @@ def recognition_rate_by_origin(decisions: DataFrame) -> DataFrame:
     return _recognition(decisions, ORIGIN_ISO)
 
 
+def recognition_rate_by_procedure(decisions: DataFrame) -> DataFrame:
+    """Decision-weighted recognition rate per (year, host code, procedure type)."""
+    g = decisions.groupBy("year", ASYLUM_ISO, "procedure_type").agg(
+        F.sum("dec_recognized").alias("recognized"), F.sum("dec_total").alias("decided"))
+    return g.withColumn("recognition_rate", ratio("recognized", "decided"))
+
+
+OUTCOMES = ("dec_recognized", "dec_other", "dec_rejected", "dec_closed")
+
+
+def decision_outcome_mix(decisions: DataFrame) -> DataFrame:
+    """Share of each outcome among the four outcomes per (year, host code).
+
+    Shares divide by the sum of the four outcome sums (NULL cells count 0), not
+    by the reported total, so they add up to 1 wherever outcomes exist.
+    """
+    g = decisions.groupBy("year", ASYLUM_ISO).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in OUTCOMES])
+    outcomes = sum((F.col(c) for c in OUTCOMES), F.lit(0))
+    return g.select("year", ASYLUM_ISO, outcomes.alias("outcomes"),
+                    *[ratio(c, outcomes).alias(c.replace("dec_", "") + "_share") for c in OUTCOMES])
+
+
+def naturalisation_rate_by_host(naturalisations: DataFrame, displaced: DataFrame) -> DataFrame:
+    """Naturalisations per 1,000 displaced people hosted, per (year, host code).
+
+    Both sides are summed per key first (NULL keys are group values and match
+    here); a key found in either table appears once.
+    """
+    keys = ["year", ASYLUM_ISO]
+    both = _stack({"naturalised": naturalisations.select(*keys, F.col("total").alias("naturalised")),
+                   "hosted": displaced.select(*keys, F.col("total").alias("hosted"))})
+    g = both.groupBy(*keys).agg(F.sum("naturalised").alias("naturalised"), F.sum("hosted").alias("hosted"))
+    return g.withColumn("per_1000_hosted", ratio("naturalised", "hosted") * F.lit(1000.0))
+
+
 def top_hosts_by_applications(applications: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest hosts per year; ties by code ascending, ranks without gaps."""
     totals = (applications.where(F.col("year").isNotNull() & F.col(ASYLUM_ISO).isNotNull())
@@ -350,6 +386,19 @@ def run_recognition_rate_by_origin(spark: SparkSession, folder: str) -> DataFram
     return recognition_rate_by_origin(_t(spark, folder, "asylum_decisions"))
 
 
+def run_recognition_rate_by_procedure(spark: SparkSession, folder: str) -> DataFrame:
+    return recognition_rate_by_procedure(_t(spark, folder, "asylum_decisions"))
+
+
+def run_decision_outcome_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return decision_outcome_mix(_t(spark, folder, "asylum_decisions"))
+
+
+def run_naturalisation_rate_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    return naturalisation_rate_by_host(_t(spark, folder, "naturalisations"),
+                                       _t(spark, folder, "displaced_population"))
+
+
 def run_top_hosts_by_applications(spark: SparkSession, folder: str) -> DataFrame:
     return top_hosts_by_applications(_t(spark, folder, "asylum_applications"))
 
