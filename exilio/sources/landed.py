@@ -64,67 +64,100 @@ def list_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
     return sorted(listing.inputFiles())
 
 
+ZIP_MEMBER_SCHEMA = "archive string, member string"
 ZIP_RECORD_SCHEMA = "archive string, member string, line long, fields array<string>"
 
 
-def _zip_records(exclude: str, batch_rows: int):
-    """The per-archive task. It is a closure over stdlib and pandas only, so it
-    ships to Python workers by value and needs nothing else installed there."""
-    import csv
-    import io
+def _zip_members(exclude: str):
+    """Task listing the data members of each archive from its central directory.
+
+    A closure over stdlib, pandas and pyarrow only, so it ships to Python
+    workers by value. Archives are opened by path through pyarrow's
+    filesystem layer (local, HDFS, object stores) and never read whole.
+    """
     import zipfile
 
     import pandas as pd
+    from pyarrow import fs
 
     def run(batches):
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            archives, members = [], []
+            for path in batch["path"]:
+                filesystem, inner = fs.FileSystem.from_uri(path)
+                with filesystem.open_input_file(inner) as fh, zipfile.ZipFile(fh) as archive:
                     names = archive.namelist()
                     if "[Content_Types].xml" in names:
                         raise ValueError(f"workbook archive, not CSV files: {path}")
                     for member in names:
                         lower = member.lower()
-                        if not lower.endswith(".csv") or (exclude and exclude.lower() in lower):
+                        if lower.endswith(".csv") and not (exclude and exclude.lower() in lower):
+                            archives.append(path)
+                            members.append(member)
+            yield pd.DataFrame({"archive": archives, "member": members})
+    return run
+
+
+def _member_records(batch_rows: int):
+    """Task streaming the CSV records of one archive member in bounded batches.
+
+    The member's header becomes a marker row (line 0, no fields) so an empty
+    member still counts; empty fields become NULL.
+    """
+    import csv
+    import io
+    import zipfile
+
+    import pandas as pd
+    from pyarrow import fs
+
+    def run(batches):
+        for batch in batches:
+            for path, member in zip(batch["archive"], batch["member"]):
+                filesystem, inner = fs.FileSystem.from_uri(path)
+                with filesystem.open_input_file(inner) as fh, zipfile.ZipFile(fh) as archive, \
+                        archive.open(member) as raw:
+                    text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
+                    rows: list = [None]
+                    lines: list[int] = [0]
+                    for n, record in enumerate(csv.reader(text)):
+                        if n == 0:
                             continue
-                        with archive.open(member) as raw:
-                            text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
-                            rows: list[list[str | None]] = []
-                            lines: list[int] = []
-                            for n, record in enumerate(csv.reader(text)):
-                                if n == 0:
-                                    # the member's own header: kept as a marker row
-                                    # (line 0, no fields) so empty members still count
-                                    rows.append(None)
-                                    lines.append(0)
-                                    continue
-                                rows.append([v if v != "" else None for v in record])
-                                lines.append(n)
-                                if len(rows) >= batch_rows:
-                                    yield pd.DataFrame({"archive": path, "member": member,
-                                                        "line": lines, "fields": rows})
-                                    rows, lines = [], []
+                        rows.append([v if v != "" else None for v in record])
+                        lines.append(n)
+                        if len(rows) >= batch_rows:
                             yield pd.DataFrame({"archive": path, "member": member,
                                                 "line": lines, "fields": rows})
+                            rows, lines = [], []
+                    if rows:
+                        yield pd.DataFrame({"archive": path, "member": member,
+                                            "line": lines, "fields": rows})
     return run
 
 
 def read_zipped_records(spark: SparkSession, paths: str | Sequence[str], exclude: str = "footnotes",
-                        batch_rows: int = 50_000) -> DataFrame:
-    """Data records of every CSV member of landed zip archives, one task per archive.
+                        batch_rows: int = 50_000, max_tasks: int = 10_000) -> DataFrame:
+    """Records of every CSV member of landed zip archives, one task per member.
 
     Members whose name does not end in ``.csv`` or contains ``exclude`` (case
     insensitive) are skipped; all other members are read, each without its
     header line, which becomes a marker row with ``line`` 0 and no fields.
     An archive holding ``[Content_Types].xml`` is a workbook and fails the job
-    with "workbook archive, not CSV files". Records stream out in bounded
-    Arrow batches.
+    with "workbook archive, not CSV files". The archive listing is Spark's, the
+    file content is never loaded whole: a first pass reads each archive's
+    central directory, then members are spread over tasks and streamed out in
+    bounded Arrow batches.
     """
-    archives = (spark.read.format("binaryFile")
-                .load(paths if isinstance(paths, str) else list(paths))
-                .select("path", "content"))
-    archives = archives.repartition(F.col("path"))
-    return archives.mapInPandas(_zip_records(exclude, batch_rows), ZIP_RECORD_SCHEMA)
+    listing = (spark.read.format("binaryFile")
+               .load(paths if isinstance(paths, str) else list(paths))
+               .select("path"))
+    members = listing.mapInPandas(_zip_members(exclude), ZIP_MEMBER_SCHEMA)
+    # an explicit partition count (one per member, capped) is kept as is by
+    # adaptive execution, which would otherwise pack the tiny member list into
+    # a single task
+    tasks = max(1, min(members.count(), max_tasks))
+    members = members.repartitionByRange(tasks, F.col("archive"), F.col("member"))
+    return members.mapInPandas(_member_records(batch_rows), ZIP_RECORD_SCHEMA)
 
 
 def _parse_cell(text: Column, kind: str) -> Column:
