@@ -1,5 +1,5 @@
 -- Dashboard: six KPI tables rolled up per country role and aligned full outer on (year, code, name).
-WITH g1 AS (
+WITH requests_kpi AS (
     WITH pop AS (
         SELECT country_code, 2000 AS year, yr2000 AS population FROM country_indicators
         UNION ALL
@@ -36,7 +36,7 @@ WITH g1 AS (
            concat_ws('_', g.year, g.country_of_origin_iso, g.country_of_asylum_iso) AS id
     FROM g LEFT JOIN pop p ON g.year = p.year AND g.country_of_asylum_iso = p.country_code
 ),
-g2 AS (
+decisions_kpi AS (
     SELECT year, country_of_origin, country_of_origin_iso, country_of_asylum, country_of_asylum_iso,
            CAST(SUM(dec_recognized) AS BIGINT) AS dec_recognized,
            CAST(SUM(dec_other) AS BIGINT) AS dec_other,
@@ -49,7 +49,7 @@ g2 AS (
     FROM asylum_decisions
     GROUP BY year, country_of_origin, country_of_origin_iso, country_of_asylum, country_of_asylum_iso
 ),
-g3 AS (
+displacement_kpi AS (
     WITH pop AS (
         SELECT country_code, 2000 AS year, yr2000 AS population FROM country_indicators
         UNION ALL
@@ -78,7 +78,7 @@ g3 AS (
            i.total / NULLIF(p.population, 0) * 100000.0 AS displacement_rate_per_100k
     FROM idp_stocks i LEFT JOIN pop p ON i.year = p.year AND i.country_of_origin_iso = p.country_code
 ),
-g4 AS (
+returns_kpi AS (
     WITH r AS (
         SELECT year, country_of_origin_iso, country_of_origin, CAST(SUM(total) AS BIGINT) AS refugees_returnees
         FROM refugee_returns
@@ -95,7 +95,7 @@ g4 AS (
     FROM (SELECT *, 1 AS present FROM idp_returns) i
     FULL JOIN r ON i.year = r.year AND i.country_of_origin_iso = r.country_of_origin_iso
 ),
-g5 AS (
+naturalisation_kpi AS (
     SELECT coalesce(CAST(year AS VARCHAR), '') || '_' || coalesce(country_of_asylum_iso, '') || '_' || coalesce(country_of_origin_iso, '') AS id,
            year, country_of_origin, country_of_origin_iso, country_of_asylum, country_of_asylum_iso, total,
            2026011509 AS intake_date,
@@ -107,8 +107,8 @@ g5 AS (
         FROM naturalisations
     )
 ),
-g6 AS (
-    WITH s1 AS (
+resettlement_kpi AS (
+    WITH stage1 AS (
         SELECT COALESCE(r.year, d.year) AS year,
                COALESCE(r.country_of_asylum_iso, d.country_of_asylum_iso) AS a_iso,
                COALESCE(r.country_of_origin_iso, d.country_of_origin_iso) AS o_iso,
@@ -122,27 +122,27 @@ g6 AS (
           ON r.year = d.year AND r.country_of_asylum_iso = d.country_of_asylum_iso
          AND r.country_of_origin_iso = d.country_of_origin_iso
          AND r.country_of_resettlement_iso = d.country_of_resettlement_iso
-    ), s2 AS (
-        SELECT COALESCE(s1.year, n.year) AS year,
-               COALESCE(s1.o_iso, n.country_of_origin_iso) AS o_iso,
-               COALESCE(s1.a_iso, n.country_of_asylum_iso) AS a_iso,
-               s1.r_iso, s1.rq_a, s1.rq_o, s1.rq_r, s1.dp_a, s1.dp_o, s1.dp_r,
+    ), stage2 AS (
+        SELECT COALESCE(stage1.year, n.year) AS year,
+               COALESCE(stage1.o_iso, n.country_of_origin_iso) AS o_iso,
+               COALESCE(stage1.a_iso, n.country_of_asylum_iso) AS a_iso,
+               stage1.r_iso, stage1.rq_a, stage1.rq_o, stage1.rq_r, stage1.dp_a, stage1.dp_o, stage1.dp_r,
                n.country_of_asylum AS nd_a, n.country_of_origin AS nd_o,
-               s1.cases, s1.persons, s1.departures_total,
+               stage1.cases, stage1.persons, stage1.departures_total,
                COALESCE(n.total, 0) AS total_needs
-        FROM s1 FULL JOIN resettlement_needs n
-          ON s1.year = n.year AND s1.o_iso = n.country_of_origin_iso AND s1.a_iso = n.country_of_asylum_iso
-    ), s3 AS (
-        SELECT COALESCE(s2.year, s.year) AS year,
-               COALESCE(s2.o_iso, s.country_of_origin_iso) AS o_iso,
-               s2.a_iso,
-               COALESCE(s2.r_iso, s.country_of_resettlement_iso) AS r_iso,
-               s2.rq_a, s2.rq_o, s2.rq_r, s2.dp_a, s2.dp_o, s2.dp_r, s2.nd_a, s2.nd_o,
+        FROM stage1 FULL JOIN resettlement_needs n
+          ON stage1.year = n.year AND stage1.o_iso = n.country_of_origin_iso AND stage1.a_iso = n.country_of_asylum_iso
+    ), stage3 AS (
+        SELECT COALESCE(stage2.year, s.year) AS year,
+               COALESCE(stage2.o_iso, s.country_of_origin_iso) AS o_iso,
+               stage2.a_iso,
+               COALESCE(stage2.r_iso, s.country_of_resettlement_iso) AS r_iso,
+               stage2.rq_a, stage2.rq_o, stage2.rq_r, stage2.dp_a, stage2.dp_o, stage2.dp_r, stage2.nd_a, stage2.nd_o,
                s.country_of_origin AS sb_o, s.country_of_resettlement AS sb_r,
-               s2.cases, s2.persons, s2.departures_total, s2.total_needs,
+               stage2.cases, stage2.persons, stage2.departures_total, stage2.total_needs,
                s.total AS submissions_total
-        FROM s2 FULL JOIN resettlement_submissions s
-          ON s2.year = s.year AND s2.o_iso = s.country_of_origin_iso AND s2.r_iso = s.country_of_resettlement_iso
+        FROM stage2 FULL JOIN resettlement_submissions s
+          ON stage2.year = s.year AND stage2.o_iso = s.country_of_origin_iso AND stage2.r_iso = s.country_of_resettlement_iso
     )
     SELECT year,
            o_iso AS country_of_origin_iso, COALESCE(rq_o, dp_o, nd_o, sb_o) AS country_of_origin,
@@ -157,27 +157,27 @@ g6 AS (
            CASE WHEN submissions_total > 0 THEN CAST((2000 * persons + submissions_total) // (2 * submissions_total) AS DOUBLE) / 1000.0 END AS submissions_efficiency,
            CASE WHEN submissions_total > 0 THEN CAST((2000 * departures_total + submissions_total) // (2 * submissions_total) AS DOUBLE) / 1000.0 END AS realization_rate,
            concat_ws('_', year, a_iso, o_iso, r_iso) AS id
-    FROM s3
+    FROM stage3
 ),
-r1 AS (SELECT year, country_of_asylum_iso AS country_iso, country_of_asylum AS country,
+requests_by_host AS (SELECT year, country_of_asylum_iso AS country_iso, country_of_asylum AS country,
               CAST(SUM(applied) AS BIGINT) AS total_applied, AVG(applied_per_100k) AS applied_per_100k
-       FROM g1 GROUP BY 1, 2, 3),
-r2 AS (SELECT year, country_of_asylum_iso AS country_iso, country_of_asylum AS country,
+       FROM requests_kpi GROUP BY 1, 2, 3),
+decisions_by_host AS (SELECT year, country_of_asylum_iso AS country_iso, country_of_asylum AS country,
               AVG(acceptance_rate) AS acceptance_rate
-       FROM g2 GROUP BY 1, 2, 3),
-r3 AS (SELECT year, country_of_origin_iso AS country_iso, country_of_origin AS country,
+       FROM decisions_kpi GROUP BY 1, 2, 3),
+displacement_by_origin AS (SELECT year, country_of_origin_iso AS country_iso, country_of_origin AS country,
               CAST(SUM(total) AS BIGINT) AS internal_displacement_total,
               AVG(displacement_rate_per_100k) AS displacement_rate_per_100k
-       FROM g3 GROUP BY 1, 2, 3),
-r4 AS (SELECT year, country_of_origin_iso AS country_iso, country_of_origin AS country,
+       FROM displacement_kpi GROUP BY 1, 2, 3),
+returns_by_origin AS (SELECT year, country_of_origin_iso AS country_iso, country_of_origin AS country,
               CAST(SUM(idp_returnees) AS BIGINT) AS idp_returnees,
               CAST(SUM(refugees_returnees) AS BIGINT) AS refugees_returnees
-       FROM g4 GROUP BY 1, 2, 3),
-r5 AS (SELECT year, country_of_asylum_iso AS country_iso, country_of_asylum AS country,
+       FROM returns_kpi GROUP BY 1, 2, 3),
+naturalisation_by_host AS (SELECT year, country_of_asylum_iso AS country_iso, country_of_asylum AS country,
               CAST(SUM(total) AS BIGINT) AS naturalizations_total,
               AVG(naturalization_change) AS naturalization_change
-       FROM g5 GROUP BY 1, 2, 3),
-r6 AS (SELECT year, country_of_asylum_iso AS country_iso, country_of_asylum AS country,
+       FROM naturalisation_kpi GROUP BY 1, 2, 3),
+resettlement_by_host AS (SELECT year, country_of_asylum_iso AS country_iso, country_of_asylum AS country,
               CAST(SUM(persons) AS BIGINT) AS resettlement_requests,
               CAST(SUM(departures_total) AS BIGINT) AS resettlement_departures,
               CAST(SUM(submissions_total) AS BIGINT) AS resettlement_submissions,
@@ -186,60 +186,60 @@ r6 AS (SELECT year, country_of_asylum_iso AS country_iso, country_of_asylum AS c
               AVG(request_vs_needs_ratio) AS request_vs_needs_ratio,
               AVG(submissions_efficiency) AS submissions_efficiency,
               AVG(realization_rate) AS realization_rate
-       FROM g6 GROUP BY 1, 2, 3),
+       FROM resettlement_kpi GROUP BY 1, 2, 3),
 keys AS (
-    SELECT year, country_iso, country FROM r1 WHERE year IS NOT NULL AND country_iso IS NOT NULL AND country IS NOT NULL
+    SELECT year, country_iso, country FROM requests_by_host WHERE year IS NOT NULL AND country_iso IS NOT NULL AND country IS NOT NULL
     UNION
-    SELECT year, country_iso, country FROM r2 WHERE year IS NOT NULL AND country_iso IS NOT NULL AND country IS NOT NULL
+    SELECT year, country_iso, country FROM decisions_by_host WHERE year IS NOT NULL AND country_iso IS NOT NULL AND country IS NOT NULL
     UNION
-    SELECT year, country_iso, country FROM r3 WHERE year IS NOT NULL AND country_iso IS NOT NULL AND country IS NOT NULL
+    SELECT year, country_iso, country FROM displacement_by_origin WHERE year IS NOT NULL AND country_iso IS NOT NULL AND country IS NOT NULL
     UNION
-    SELECT year, country_iso, country FROM r4 WHERE year IS NOT NULL AND country_iso IS NOT NULL AND country IS NOT NULL
+    SELECT year, country_iso, country FROM returns_by_origin WHERE year IS NOT NULL AND country_iso IS NOT NULL AND country IS NOT NULL
     UNION
-    SELECT year, country_iso, country FROM r5 WHERE year IS NOT NULL AND country_iso IS NOT NULL AND country IS NOT NULL
+    SELECT year, country_iso, country FROM naturalisation_by_host WHERE year IS NOT NULL AND country_iso IS NOT NULL AND country IS NOT NULL
     UNION
-    SELECT year, country_iso, country FROM r6 WHERE year IS NOT NULL AND country_iso IS NOT NULL AND country IS NOT NULL
+    SELECT year, country_iso, country FROM resettlement_by_host WHERE year IS NOT NULL AND country_iso IS NOT NULL AND country IS NOT NULL
 ),
 matched AS (
     SELECT k.year, k.country_iso, k.country,
-           r1.total_applied,
-           r1.applied_per_100k,
-           r2.acceptance_rate,
-           r3.internal_displacement_total,
-           r3.displacement_rate_per_100k,
-           r4.idp_returnees,
-           r4.refugees_returnees,
-           r5.naturalizations_total,
-           r5.naturalization_change,
-           r6.resettlement_requests,
-           r6.resettlement_departures,
-           r6.resettlement_submissions,
-           r6.resettlement_needs,
-           r6.resettlement_gap,
-           r6.coverage_rate,
-           r6.request_vs_needs_ratio,
-           r6.submissions_efficiency,
-           r6.realization_rate
+           requests_by_host.total_applied,
+           requests_by_host.applied_per_100k,
+           decisions_by_host.acceptance_rate,
+           displacement_by_origin.internal_displacement_total,
+           displacement_by_origin.displacement_rate_per_100k,
+           returns_by_origin.idp_returnees,
+           returns_by_origin.refugees_returnees,
+           naturalisation_by_host.naturalizations_total,
+           naturalisation_by_host.naturalization_change,
+           resettlement_by_host.resettlement_requests,
+           resettlement_by_host.resettlement_departures,
+           resettlement_by_host.resettlement_submissions,
+           resettlement_by_host.resettlement_needs,
+           resettlement_by_host.resettlement_gap,
+           resettlement_by_host.coverage_rate,
+           resettlement_by_host.request_vs_needs_ratio,
+           resettlement_by_host.submissions_efficiency,
+           resettlement_by_host.realization_rate
     FROM keys k
-    LEFT JOIN r1 ON k.year = r1.year AND k.country_iso = r1.country_iso AND k.country = r1.country
-    LEFT JOIN r2 ON k.year = r2.year AND k.country_iso = r2.country_iso AND k.country = r2.country
-    LEFT JOIN r3 ON k.year = r3.year AND k.country_iso = r3.country_iso AND k.country = r3.country
-    LEFT JOIN r4 ON k.year = r4.year AND k.country_iso = r4.country_iso AND k.country = r4.country
-    LEFT JOIN r5 ON k.year = r5.year AND k.country_iso = r5.country_iso AND k.country = r5.country
-    LEFT JOIN r6 ON k.year = r6.year AND k.country_iso = r6.country_iso AND k.country = r6.country
+    LEFT JOIN requests_by_host ON k.year = requests_by_host.year AND k.country_iso = requests_by_host.country_iso AND k.country = requests_by_host.country
+    LEFT JOIN decisions_by_host ON k.year = decisions_by_host.year AND k.country_iso = decisions_by_host.country_iso AND k.country = decisions_by_host.country
+    LEFT JOIN displacement_by_origin ON k.year = displacement_by_origin.year AND k.country_iso = displacement_by_origin.country_iso AND k.country = displacement_by_origin.country
+    LEFT JOIN returns_by_origin ON k.year = returns_by_origin.year AND k.country_iso = returns_by_origin.country_iso AND k.country = returns_by_origin.country
+    LEFT JOIN naturalisation_by_host ON k.year = naturalisation_by_host.year AND k.country_iso = naturalisation_by_host.country_iso AND k.country = naturalisation_by_host.country
+    LEFT JOIN resettlement_by_host ON k.year = resettlement_by_host.year AND k.country_iso = resettlement_by_host.country_iso AND k.country = resettlement_by_host.country
 ),
 unmatched AS (
-    SELECT * FROM r1 WHERE year IS NULL OR country_iso IS NULL OR country IS NULL
+    SELECT * FROM requests_by_host WHERE year IS NULL OR country_iso IS NULL OR country IS NULL
     UNION ALL BY NAME
-    SELECT * FROM r2 WHERE year IS NULL OR country_iso IS NULL OR country IS NULL
+    SELECT * FROM decisions_by_host WHERE year IS NULL OR country_iso IS NULL OR country IS NULL
     UNION ALL BY NAME
-    SELECT * FROM r3 WHERE year IS NULL OR country_iso IS NULL OR country IS NULL
+    SELECT * FROM displacement_by_origin WHERE year IS NULL OR country_iso IS NULL OR country IS NULL
     UNION ALL BY NAME
-    SELECT * FROM r4 WHERE year IS NULL OR country_iso IS NULL OR country IS NULL
+    SELECT * FROM returns_by_origin WHERE year IS NULL OR country_iso IS NULL OR country IS NULL
     UNION ALL BY NAME
-    SELECT * FROM r5 WHERE year IS NULL OR country_iso IS NULL OR country IS NULL
+    SELECT * FROM naturalisation_by_host WHERE year IS NULL OR country_iso IS NULL OR country IS NULL
     UNION ALL BY NAME
-    SELECT * FROM r6 WHERE year IS NULL OR country_iso IS NULL OR country IS NULL
+    SELECT * FROM resettlement_by_host WHERE year IS NULL OR country_iso IS NULL OR country IS NULL
 ),
 rows_ AS (
     SELECT * FROM matched

@@ -1,5 +1,5 @@
 -- Source totals against KPI totals for applications, decisions and the resettlement alignment.
-WITH g1 AS (
+WITH requests_kpi AS (
     WITH pop AS (
         SELECT country_code, 2000 AS year, yr2000 AS population FROM country_indicators
         UNION ALL
@@ -35,7 +35,7 @@ WITH g1 AS (
            g.applied / NULLIF(p.population, 0) * 100000.0 AS applied_per_100k,
            concat_ws('_', g.year, g.country_of_origin_iso, g.country_of_asylum_iso) AS id
     FROM g LEFT JOIN pop p ON g.year = p.year AND g.country_of_asylum_iso = p.country_code
-), g2 AS (
+), decisions_kpi AS (
     SELECT year, country_of_origin, country_of_origin_iso, country_of_asylum, country_of_asylum_iso,
            CAST(SUM(dec_recognized) AS BIGINT) AS dec_recognized,
            CAST(SUM(dec_other) AS BIGINT) AS dec_other,
@@ -47,8 +47,8 @@ WITH g1 AS (
            concat_ws('_', year, country_of_origin_iso, country_of_asylum_iso) AS id
     FROM asylum_decisions
     GROUP BY year, country_of_origin, country_of_origin_iso, country_of_asylum, country_of_asylum_iso
-), g6 AS (
-    WITH s1 AS (
+), resettlement_kpi AS (
+    WITH stage1 AS (
         SELECT COALESCE(r.year, d.year) AS year,
                COALESCE(r.country_of_asylum_iso, d.country_of_asylum_iso) AS a_iso,
                COALESCE(r.country_of_origin_iso, d.country_of_origin_iso) AS o_iso,
@@ -62,27 +62,27 @@ WITH g1 AS (
           ON r.year = d.year AND r.country_of_asylum_iso = d.country_of_asylum_iso
          AND r.country_of_origin_iso = d.country_of_origin_iso
          AND r.country_of_resettlement_iso = d.country_of_resettlement_iso
-    ), s2 AS (
-        SELECT COALESCE(s1.year, n.year) AS year,
-               COALESCE(s1.o_iso, n.country_of_origin_iso) AS o_iso,
-               COALESCE(s1.a_iso, n.country_of_asylum_iso) AS a_iso,
-               s1.r_iso, s1.rq_a, s1.rq_o, s1.rq_r, s1.dp_a, s1.dp_o, s1.dp_r,
+    ), stage2 AS (
+        SELECT COALESCE(stage1.year, n.year) AS year,
+               COALESCE(stage1.o_iso, n.country_of_origin_iso) AS o_iso,
+               COALESCE(stage1.a_iso, n.country_of_asylum_iso) AS a_iso,
+               stage1.r_iso, stage1.rq_a, stage1.rq_o, stage1.rq_r, stage1.dp_a, stage1.dp_o, stage1.dp_r,
                n.country_of_asylum AS nd_a, n.country_of_origin AS nd_o,
-               s1.cases, s1.persons, s1.departures_total,
+               stage1.cases, stage1.persons, stage1.departures_total,
                COALESCE(n.total, 0) AS total_needs
-        FROM s1 FULL JOIN resettlement_needs n
-          ON s1.year = n.year AND s1.o_iso = n.country_of_origin_iso AND s1.a_iso = n.country_of_asylum_iso
-    ), s3 AS (
-        SELECT COALESCE(s2.year, s.year) AS year,
-               COALESCE(s2.o_iso, s.country_of_origin_iso) AS o_iso,
-               s2.a_iso,
-               COALESCE(s2.r_iso, s.country_of_resettlement_iso) AS r_iso,
-               s2.rq_a, s2.rq_o, s2.rq_r, s2.dp_a, s2.dp_o, s2.dp_r, s2.nd_a, s2.nd_o,
+        FROM stage1 FULL JOIN resettlement_needs n
+          ON stage1.year = n.year AND stage1.o_iso = n.country_of_origin_iso AND stage1.a_iso = n.country_of_asylum_iso
+    ), stage3 AS (
+        SELECT COALESCE(stage2.year, s.year) AS year,
+               COALESCE(stage2.o_iso, s.country_of_origin_iso) AS o_iso,
+               stage2.a_iso,
+               COALESCE(stage2.r_iso, s.country_of_resettlement_iso) AS r_iso,
+               stage2.rq_a, stage2.rq_o, stage2.rq_r, stage2.dp_a, stage2.dp_o, stage2.dp_r, stage2.nd_a, stage2.nd_o,
                s.country_of_origin AS sb_o, s.country_of_resettlement AS sb_r,
-               s2.cases, s2.persons, s2.departures_total, s2.total_needs,
+               stage2.cases, stage2.persons, stage2.departures_total, stage2.total_needs,
                s.total AS submissions_total
-        FROM s2 FULL JOIN resettlement_submissions s
-          ON s2.year = s.year AND s2.o_iso = s.country_of_origin_iso AND s2.r_iso = s.country_of_resettlement_iso
+        FROM stage2 FULL JOIN resettlement_submissions s
+          ON stage2.year = s.year AND stage2.o_iso = s.country_of_origin_iso AND stage2.r_iso = s.country_of_resettlement_iso
     )
     SELECT year,
            o_iso AS country_of_origin_iso, COALESCE(rq_o, dp_o, nd_o, sb_o) AS country_of_origin,
@@ -97,14 +97,14 @@ WITH g1 AS (
            CASE WHEN submissions_total > 0 THEN CAST((2000 * persons + submissions_total) // (2 * submissions_total) AS DOUBLE) / 1000.0 END AS submissions_efficiency,
            CASE WHEN submissions_total > 0 THEN CAST((2000 * departures_total + submissions_total) // (2 * submissions_total) AS DOUBLE) / 1000.0 END AS realization_rate,
            concat_ws('_', year, a_iso, o_iso, r_iso) AS id
-    FROM s3
+    FROM stage3
 ), t AS (
-    SELECT 'applied' AS measure, (SELECT COALESCE(SUM(COALESCE(applied, 0)), 0) FROM asylum_applications) AS s, (SELECT COALESCE(SUM(COALESCE(applied, 0)), 0) FROM g1) AS k
-    UNION ALL SELECT 'dec_total', (SELECT COALESCE(SUM(COALESCE(dec_total, 0)), 0) FROM asylum_decisions), (SELECT COALESCE(SUM(COALESCE(dec_total, 0)), 0) FROM g2)
-    UNION ALL SELECT 'persons', (SELECT COALESCE(SUM(COALESCE(persons, 0)), 0) FROM resettlement_requests), (SELECT COALESCE(SUM(COALESCE(persons, 0)), 0) FROM g6)
-    UNION ALL SELECT 'departures', (SELECT COALESCE(SUM(COALESCE(total, 0)), 0) FROM resettlement_departures), (SELECT COALESCE(SUM(COALESCE(departures_total, 0)), 0) FROM g6)
-    UNION ALL SELECT 'needs', (SELECT COALESCE(SUM(COALESCE(total, 0)), 0) FROM resettlement_needs), (SELECT COALESCE(SUM(COALESCE(total_needs, 0)), 0) FROM g6)
-    UNION ALL SELECT 'submissions', (SELECT COALESCE(SUM(COALESCE(total, 0)), 0) FROM resettlement_submissions), (SELECT COALESCE(SUM(COALESCE(submissions_total, 0)), 0) FROM g6)
+    SELECT 'applied' AS measure, (SELECT COALESCE(SUM(COALESCE(applied, 0)), 0) FROM asylum_applications) AS s, (SELECT COALESCE(SUM(COALESCE(applied, 0)), 0) FROM requests_kpi) AS k
+    UNION ALL SELECT 'dec_total', (SELECT COALESCE(SUM(COALESCE(dec_total, 0)), 0) FROM asylum_decisions), (SELECT COALESCE(SUM(COALESCE(dec_total, 0)), 0) FROM decisions_kpi)
+    UNION ALL SELECT 'persons', (SELECT COALESCE(SUM(COALESCE(persons, 0)), 0) FROM resettlement_requests), (SELECT COALESCE(SUM(COALESCE(persons, 0)), 0) FROM resettlement_kpi)
+    UNION ALL SELECT 'departures', (SELECT COALESCE(SUM(COALESCE(total, 0)), 0) FROM resettlement_departures), (SELECT COALESCE(SUM(COALESCE(departures_total, 0)), 0) FROM resettlement_kpi)
+    UNION ALL SELECT 'needs', (SELECT COALESCE(SUM(COALESCE(total, 0)), 0) FROM resettlement_needs), (SELECT COALESCE(SUM(COALESCE(total_needs, 0)), 0) FROM resettlement_kpi)
+    UNION ALL SELECT 'submissions', (SELECT COALESCE(SUM(COALESCE(total, 0)), 0) FROM resettlement_submissions), (SELECT COALESCE(SUM(COALESCE(submissions_total, 0)), 0) FROM resettlement_kpi)
 )
 SELECT measure, CAST(s AS BIGINT) AS source_total, CAST(k AS BIGINT) AS kpi_total, k / NULLIF(CAST(s AS DOUBLE), 0) AS ratio
 FROM t
