@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from exilio.operators.relational import bounded_broadcast
 from exilio.sources.datasets import ASYLUM_ISO, ORIGIN_ISO, by_table
 from exilio.sources.landed import read_landed_table
 
@@ -47,7 +48,7 @@ def applications_forecast(applications: DataFrame) -> DataFrame:
     annual = (applications.where(F.col("year").isNotNull() & F.col(ASYLUM_ISO).isNotNull())
               .groupBy("year", ASYLUM_ISO).agg(F.sum("applied").alias("applied"))
               .where(F.col("applied").isNotNull()))
-    full = annual.join(F.broadcast(complete_years(annual)), "year")
+    full = annual.join(bounded_broadcast(complete_years(annual)), "year")
     x = F.col("year").cast("double")
     y = F.col("applied").cast("double")
     fit = full.groupBy(ASYLUM_ISO).agg(
