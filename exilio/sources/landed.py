@@ -33,15 +33,31 @@ def read_landed_table(spark: SparkSession, folder: str, dataset: Dataset) -> Dat
     return bind_by_position(spark.read.parquet(f"{folder}/{dataset.table}.parquet"), dataset)
 
 
+def spans_lines(spark: SparkSession, paths: str | Sequence[str]) -> bool:
+    """Whether any quoted field in the files spans a line break.
+
+    Escaped quotes come in pairs, so a line with an odd number of quote
+    characters starts or ends a multi-line field. The check is a parallel
+    text scan that stops at the first such line.
+    """
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    quotes = F.length("value") - F.length(F.regexp_replace("value", '"', ""))
+    return lines.where(quotes % 2 == 1).limit(1).count() > 0
+
+
 def read_csv(spark: SparkSession, paths: str | Sequence[str], dataset: Dataset,
-             multiline: bool = True) -> DataFrame:
+             multiline: bool | None = None) -> DataFrame:
     """Typed, headered CSV with quoted multi-line fields and doubled-quote escaping.
 
     The header is skipped and columns bind by position. A cell that does not
     parse as its type (``..``, ``12.0``, out of range) and an empty field are NULL.
-    ``multiline`` keeps quoted line breaks inside one value; it makes each file
-    a single split, so disable it for very large files known to hold none.
+    A multi-line read keeps quoted line breaks inside one value but makes each
+    file a single split; by default (``multiline=None``) it is used only when
+    :func:`spans_lines` finds such a field, so ordinary files are read in
+    parallel splits.
     """
+    if multiline is None:
+        multiline = spans_lines(spark, paths)
     return (spark.read.schema(dataset.schema)
             .option("header", True)
             .option("enforceSchema", True)

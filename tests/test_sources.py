@@ -133,3 +133,15 @@ def test_publish_truncates_and_keeps_indexes(spark, scratch):
     assert kept == 1
     assert jdbc.table_exists(spark, url, "made_up_kpi")
     assert not jdbc.table_exists(spark, url, "absent_kpi")
+
+
+def test_split_read_only_when_no_field_spans_lines(spark, scratch):
+    from exilio.sources.landed import spans_lines
+    write(f"{scratch}/UNHCR_idpidmc.csv", HEADER + '2023,"A ""quoted"" name",AAA,1\n2023,B,BBB,2\n')
+    write(f"{scratch}/UNHCR_idpreturnees.csv", HEADER + '2023,"two\nlines",AAA,1\n')
+    assert not spans_lines(spark, f"{scratch}/UNHCR_idpidmc.csv")
+    assert spans_lines(spark, f"{scratch}/UNHCR_idpreturnees.csv")
+    rows = read_csv(spark, f"{scratch}/UNHCR_idpidmc.csv", by_entity("idpidmc")).collect()
+    assert sorted(tuple(r) for r in rows) == [(2023, 'A "quoted" name', "AAA", 1), (2023, "B", "BBB", 2)]
+    rows = read_csv(spark, f"{scratch}/UNHCR_idpreturnees.csv", by_entity("idpreturnees")).collect()
+    assert [tuple(r) for r in rows] == [(2023, "two\nlines", "AAA", 1)]
