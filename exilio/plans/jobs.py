@@ -155,7 +155,7 @@ def publish(written: Mapping[str, DataFrame], url: str, cascade: bool = False,
 
 
 def serving_url(root: str) -> str:
-    """Embedded serving database kept beside a run's lake."""
+    """URL of an embedded serving database stored in ``<root>/serving``."""
     return jdbc.derby_url(f"{root}/serving")
 
 
