@@ -37,7 +37,7 @@ def _replace_sink(sink: str):
 
 def start_totals(spark: SparkSession, source: str, schema: StructType, keys: Sequence[str],
                  sums: Sequence[str], checkpoint: str, sink: str,
-                 files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                 files_per_batch: int = 64, available_now: bool = True) -> StreamingQuery:
     """Start a running-totals query from Parquet files landing in ``source``.
 
     With ``available_now`` the query processes what has landed and stops;
@@ -56,14 +56,14 @@ def start_totals(spark: SparkSession, source: str, schema: StructType, keys: Seq
 
 
 def application_totals_stream(spark: SparkSession, source: str, checkpoint: str,
-                              sink: str, files_per_batch: int = 1) -> StreamingQuery:
+                              sink: str, files_per_batch: int = 64) -> StreamingQuery:
     """National applications per (year, host code): ``applied`` and ``rows``."""
     return start_totals(spark, source, by_table("asylum_applications").schema,
                         ["year", ASYLUM_ISO], ["applied"], checkpoint, sink, files_per_batch)
 
 
 def requests_by_month_stream(spark: SparkSession, source: str, checkpoint: str,
-                             sink: str, files_per_batch: int = 1) -> StreamingQuery:
+                             sink: str, files_per_batch: int = 64) -> StreamingQuery:
     """Resettlement requests per (year, month, resettlement code): cases, persons, rows."""
     return start_totals(spark, source, by_table("resettlement_requests").schema,
                         ["year", "month", RESETTLEMENT_ISO], ["cases", "persons"],
