@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from exilio.operators.relational import bounded_broadcast
 from exilio.sources.datasets import ASYLUM_ISO, ORIGIN_ISO, by_table
+from exilio.sources.lake import materialize
 from exilio.sources.landed import read_landed_table
 
 #: A year whose grand total is below this share of the previous year's is still being reported.
@@ -45,9 +46,11 @@ def applications_forecast(applications: DataFrame) -> DataFrame:
     floored at 0. Output: host code, years_used, first_year, last_year,
     last_applied, slope (applications per year), forecast_year, forecast.
     """
-    annual = (applications.where(F.col("year").isNotNull() & F.col(ASYLUM_ISO).isNotNull())
-              .groupBy("year", ASYLUM_ISO).agg(F.sum("applied").alias("applied"))
-              .where(F.col("applied").isNotNull()))
+    # one scan of the applications: the annual totals (hosts x years) are
+    # stored once and both the year check and the fit read them
+    annual = materialize(applications.where(F.col("year").isNotNull() & F.col(ASYLUM_ISO).isNotNull())
+                         .groupBy("year", ASYLUM_ISO).agg(F.sum("applied").alias("applied"))
+                         .where(F.col("applied").isNotNull()))
     full = annual.join(bounded_broadcast(complete_years(annual)), "year")
     x = F.col("year").cast("double")
     y = F.col("applied").cast("double")
@@ -130,7 +133,9 @@ def recognition_outcome_model(decisions: DataFrame, holdout_years: int = 1) -> D
     the group keys, decided, recognized, observed_rate, predicted_rate and
     whether the group was held out of training.
     """
-    groups = decision_groups(decisions).withColumn("year_f", F.col("year").cast("double"))
+    # the pipeline stages each pass over their input; the decision groups are
+    # stored once so the decisions table is scanned a single time
+    groups = materialize(decision_groups(decisions).withColumn("year_f", F.col("year").cast("double")))
     last = groups.agg(F.max("year")).scalar()
     cutoff = last - holdout_years
     train = _weighted_examples(groups.where(F.col("year") <= cutoff))

@@ -36,7 +36,9 @@ def connected_components(edges: DataFrame, steps_per_check: int = 4, max_steps:
     """Label every node with the smallest node id of its component (min-label propagation).
 
     Converges after at most the graph's diameter steps. Returns ``(node, component)``.
+    The edges are stored first, so the table they come from is scanned once.
     """
+    edges = lake.materialize(edges)
     loops = edges.select(F.col("src").alias("node")).distinct()
     spread = edges.unionByName(loops.select(F.col("node").alias("src"), F.col("node").alias("dst")))
     spread = bounded_broadcast(lake.materialize(spread))
@@ -85,7 +87,9 @@ def attraction_scores(edges: DataFrame, damping: float = 0.85, tolerance: float
     Stops when no ``x`` changes by more than ``tolerance`` relative over a
     block of steps; the remaining relative error is then about
     ``tolerance * d / (1 - d)`` with ``d = damping ** steps_per_check``.
+    The edges are stored first, so the table they come from is scanned once.
     """
+    edges = lake.materialize(edges)
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     links = bounded_broadcast(lake.materialize(
         edges.join(out_weight, "src")
