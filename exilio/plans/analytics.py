@@ -233,6 +233,21 @@ def resettlement_funnel_by_country(requests: DataFrame, submissions: DataFrame,
     return g.withColumn("realization", ratio("departed", "submitted"))
 
 
+def resettlement_months(requests: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Requested cases and persons and submitted persons per (year, month, resettlement code).
+
+    Each table is summed on its own (NULL keys are group values and match
+    here; a sum over no rows or only NULLs is NULL), so months show when in the
+    year cases move without one table's rows repeating the other's.
+    """
+    keys = ["year", "month", RESETTLEMENT_ISO]
+    both = _stack({"requests": requests.select(*keys, "cases", "persons"),
+                   "submissions": submissions.select(*keys, F.col("total").alias("submitted"))})
+    return both.groupBy(*keys).agg(F.sum("cases").alias("requested_cases"),
+                                   F.sum("persons").alias("requested_persons"),
+                                   F.sum("submitted").alias("submitted_persons"))
+
+
 def resettlement_coverage_by_origin(needs: DataFrame, departures: DataFrame) -> DataFrame:
     keys = ["year", ORIGIN_ISO]
     both = _stack({"needs": needs.select(*keys, F.col("total").alias("needs")),
@@ -448,6 +463,11 @@ def run_resettlement_funnel_by_country(spark: SparkSession, folder: str) -> Data
                                           _t(spark, folder, "resettlement_departures"))
 
 
+def run_resettlement_months(spark: SparkSession, folder: str) -> DataFrame:
+    return resettlement_months(_t(spark, folder, "resettlement_requests"),
+                               _t(spark, folder, "resettlement_submissions"))
+
+
 def run_resettlement_coverage_by_origin(spark: SparkSession, folder: str) -> DataFrame:
     return resettlement_coverage_by_origin(_t(spark, folder, "resettlement_needs"),
                                            _t(spark, folder, "resettlement_departures"))
