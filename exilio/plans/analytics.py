@@ -34,7 +34,12 @@ def _lookup_population(facts: DataFrame, indicators: DataFrame, code_col: str,
 
 
 def _stack(parts: Mapping[str, DataFrame]) -> DataFrame:
-    """Union tables that share ``keys`` and carry different measures."""
+    """Union tables that share their key columns and carry different measures.
+
+    A later grouped aggregate over the union replaces a full outer join in
+    which NULL keys would match each other: one shuffle, with map-side partial
+    aggregation.
+    """
     frames = list(parts.values())
     out = frames[0]
     for df in frames[1:]:
