@@ -41,18 +41,22 @@ def landed_silver(spark: SparkSession, folder: str, table: str, stamp: str | int
     return standardise(snapshot, ds, stamp, population_years)
 
 
-def write_silver(spark: SparkSession, silver: DataFrame, root: str, dataset: Dataset) -> DataFrame:
-    path = lake.silver_path(root, dataset)
+def write_silver(spark: SparkSession, silver: DataFrame, silver_root: str, dataset: Dataset) -> DataFrame:
+    path = lake.silver_path(silver_root, dataset)
     lake.replace_table(silver, path)
     return lake.read_table(spark, path)
 
 
 def standardise_extract(spark: SparkSession, folder: str, table: str,
                         stamp: str | int = DEFAULT_STAMP, root: str | None = None) -> DataFrame:
-    """Standardise one landed extract and replace its silver table; returns the stored table."""
+    """Standardise one landed extract and replace its silver table; returns the stored table.
+
+    ``root`` is the lake folder (silver goes to ``<root>/silver``); by default
+    a fresh folder under the shared checkpoint folder.
+    """
     ds = by_table(table)
     root = root or lake.new_run_folder(spark, f"silver-{ds.entity}")
-    return write_silver(spark, landed_silver(spark, folder, table, stamp), root, ds)
+    return write_silver(spark, landed_silver(spark, folder, table, stamp), f"{root}/silver", ds)
 
 
 def standardise_frame(spark: SparkSession, snapshot: DataFrame, entity: str,
@@ -62,7 +66,7 @@ def standardise_frame(spark: SparkSession, snapshot: DataFrame, entity: str,
     ds = by_entity(entity)
     root = root or lake.new_run_folder(spark, f"silver-{ds.entity}")
     stamped = lake.stamp_rows(bind_by_position(snapshot, ds), stamp)
-    return write_silver(spark, standardise(stamped, ds, stamp), root, ds)
+    return write_silver(spark, standardise(stamped, ds, stamp), f"{root}/silver", ds)
 
 
 def standardise_asylum_applications(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,8 +145,8 @@ def compute_kpi(name: str, silver: Mapping[str, DataFrame]) -> DataFrame:
     return _KPI_FUNCTIONS[name](*[silver[t] for t in KPI_INPUTS[name]])
 
 
-def write_gold(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
-    path = lake.gold_path(root, name)
+def write_gold(spark: SparkSession, df: DataFrame, gold_root: str, name: str) -> DataFrame:
+    path = lake.gold_path(gold_root, name)
     lake.replace_table(df, path)
     return lake.read_table(spark, path)
 
@@ -159,9 +163,9 @@ def serving_url(root: str) -> str:
     return jdbc.derby_url(f"{root}/serving")
 
 
-def refresh_gold(spark: SparkSession, silver: Mapping[str, DataFrame], root: str,
+def refresh_gold(spark: SparkSession, silver: Mapping[str, DataFrame], gold_root: str,
                  names: Sequence[str] = kpi.KPI_NAMES, publish_url: str | None = None) -> dict[str, DataFrame]:
-    """Recompute KPI tables from silver, the dashboard last from the six as written.
+    """Recompute KPI tables from silver into ``gold_root``, the dashboard last from the six as written.
 
     Returns each written table read back. With ``publish_url`` the written
     tables are also published to the database.
@@ -171,10 +175,10 @@ def refresh_gold(spark: SparkSession, silver: Mapping[str, DataFrame], root: str
     else:
         base = list(names)
     written = run_concurrently(
-        {n: (lambda n=n: write_gold(spark, compute_kpi(n, silver), root, n)) for n in base})
+        {n: (lambda n=n: write_gold(spark, compute_kpi(n, silver), gold_root, n)) for n in base})
     if "dashboard_summary_kpi" in names:
         dashboard = kpi.dashboard_summary_kpi(*[written[n] for n in _KPI_FUNCTIONS])
-        written["dashboard_summary_kpi"] = write_gold(spark, dashboard, root, "dashboard_summary_kpi")
+        written["dashboard_summary_kpi"] = write_gold(spark, dashboard, gold_root, "dashboard_summary_kpi")
     out = {n: written[n] for n in names}
     if publish_url:
         publish(out, publish_url)
@@ -195,7 +199,7 @@ def kpi_job(spark: SparkSession, folder: str, name: str, stamp: str | int = DEFA
         else KPI_INPUTS[name]
     silver = {t: landed_silver(spark, folder, t, stamp) for t in tables}
     url = publish_url or serving_url(f"{lake.shared_folder(spark)}/exilio")
-    return refresh_gold(spark, silver, root, names=(name,), publish_url=url)[name]
+    return refresh_gold(spark, silver, f"{root}/gold", names=(name,), publish_url=url)[name]
 
 
 def asylum_requests_kpi(spark: SparkSession, folder: str) -> DataFrame:

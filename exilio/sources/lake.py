@@ -66,16 +66,19 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/exilio/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def bronze_path(root: str, dataset: Dataset) -> str:
-    return f"{root}/bronze/{dataset.provider}/{dataset.entity}"
+def bronze_path(bronze_root: str, dataset: Dataset) -> str:
+    """One dataset's snapshot history under the bronze layer's root."""
+    return f"{bronze_root}/{dataset.provider}/{dataset.entity}"
 
 
-def silver_path(root: str, dataset: Dataset) -> str:
-    return f"{root}/silver/{dataset.provider}_{dataset.entity}"
+def silver_path(silver_root: str, dataset: Dataset) -> str:
+    """One dataset's silver table under the silver layer's root."""
+    return f"{silver_root}/{dataset.provider}_{dataset.entity}"
 
 
-def gold_path(root: str, name: str) -> str:
-    return f"{root}/gold/{name}"
+def gold_path(gold_root: str, name: str) -> str:
+    """One KPI table under the gold layer's root."""
+    return f"{gold_root}/{name}"
 
 
 def stamp_rows(df: DataFrame, stamp: str | int) -> DataFrame:
@@ -122,9 +125,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_gold(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_gold(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
     """A stored KPI table, for use as the input of another."""
-    return read_table(spark, gold_path(root, name))
+    return read_table(spark, gold_path(gold_root, name))
 
 
 def observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
