@@ -75,7 +75,9 @@ def standardise(snapshot: DataFrame, dataset: Dataset, stamp: str | int,
     df = snapshot if hook is None else snapshot.transform(hook)
     df = snake_case_columns(df)
     if "intake_date" not in df.columns:
-        df = df.withColumn("intake_date", F.lit(stamp_to_int(stamp)))
+        # a yyyy-MM-dd stamp defines the day only; the hour stamp stays NULL
+        value = stamp_to_int(stamp) if str(stamp).isdigit() else None
+        df = df.withColumn("intake_date", F.lit(value).cast("int"))
     df = df.withColumn("intake_date", F.col("intake_date").cast("int"))
     by_date = F.lit(day).alias("by_date")
     if dataset.is_wide_population:

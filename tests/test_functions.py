@@ -79,3 +79,16 @@ def test_year_headers_and_unpivot(spark):
     assert renamed.columns == ["code", "yr1990", "yr2000", "yr2015"]
     long = unpivot_years(renamed, ["code"], [2000, 2015]).collect()
     assert [tuple(r) for r in long] == [("AAA", 2000, None), ("AAA", 2015, 3)]
+
+
+def test_standardise_accepts_a_day_stamp(spark):
+    from exilio.operators.standardize import standardise
+    from exilio.sources.datasets import by_entity
+    ds = by_entity("idpidmc")
+    # made-up row
+    snap = spark.createDataFrame([(2023, "A", "AAA", 1)], ds.schema)
+    row = standardise(snap, ds, "2025-07-01").collect()[0]
+    assert row.by_date == dt.date(2025, 7, 1) and row.intake_date is None
+    assert row.id_idpidmc == "2023_AAA"
+    with pytest.raises(ValueError):
+        standardise(snap, ds, "20250701")

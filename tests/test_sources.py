@@ -145,3 +145,7 @@ def test_split_read_only_when_no_field_spans_lines(spark, scratch):
     assert sorted(tuple(r) for r in rows) == [(2023, 'A "quoted" name', "AAA", 1), (2023, "B", "BBB", 2)]
     rows = read_csv(spark, f"{scratch}/UNHCR_idpreturnees.csv", by_entity("idpreturnees")).collect()
     assert [tuple(r) for r in rows] == [(2023, "two\nlines", "AAA", 1)]
+
+
+def test_inventory_of_an_empty_bronze(spark, scratch):
+    assert pipeline.bronze_inventory(spark, f"{scratch}/bronze").count() == 0
