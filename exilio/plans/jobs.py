@@ -192,13 +192,16 @@ def kpi_job(spark: SparkSession, folder: str, name: str, stamp: str | int = DEFA
     The silver inputs are standardised in the same plan; the dashboard first
     writes the six tables it reads. Publishing goes to ``publish_url``, or to
     the session's embedded serving database in the shared folder when none is
-    given, where each run replaces the table's rows.
+    given (one per Spark application), where each run replaces the table's
+    rows.
     """
     root = root or lake.new_run_folder(spark, name)
     tables = sorted({t for n in KPI_INPUTS for t in KPI_INPUTS[n]}) if name == "dashboard_summary_kpi" \
         else KPI_INPUTS[name]
     silver = {t: landed_silver(spark, folder, t, stamp) for t in tables}
-    url = publish_url or serving_url(f"{lake.shared_folder(spark)}/exilio")
+    # an embedded database belongs to one process, so each application has its own
+    url = publish_url or serving_url(
+        f"{lake.shared_folder(spark)}/exilio/{spark.sparkContext.applicationId}")
     return refresh_gold(spark, silver, f"{root}/gold", names=(name,), publish_url=url)[name]
 
 
