@@ -153,9 +153,9 @@ def write_gold(spark: SparkSession, df: DataFrame, gold_root: str, name: str) ->
 
 def publish(written: Mapping[str, DataFrame], url: str, cascade: bool = False,
             properties: Mapping[str, str] | None = None) -> None:
-    """Publish written gold tables to same-named database tables, one after another."""
-    for name, df in written.items():
-        jdbc.publish_jdbc(df, url, name, properties=properties, cascade=cascade)
+    """Publish written gold tables to same-named database tables, as concurrent jobs."""
+    run_concurrently({name: (lambda name=name, df=df: jdbc.publish_jdbc(
+        df, url, name, properties=properties, cascade=cascade)) for name, df in written.items()})
 
 
 def serving_url(root: str) -> str:
