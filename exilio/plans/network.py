@@ -76,7 +76,7 @@ def flow_edges(applications: DataFrame) -> DataFrame:
     return weights.where(F.col("w") > 0)
 
 
-def attraction_scores(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
+def attraction_scores(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
                       steps_per_check: int = 10, max_steps: int = 1_000) -> DataFrame:
     """Damped random-walk (PageRank) scores with uniform teleport and dangling mass.
 
