@@ -1,0 +1 @@
+"""Reusable DataFrame operators: standardising, lookups, alignments and ordered lags."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over extract files that keep landing."""
