@@ -9,7 +9,7 @@ with rows.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from exilio.operators.relational import bounded_broadcast
 from exilio.sources.datasets import ASYLUM_ISO, ORIGIN_ISO, by_table
-from exilio.sources.lake import materialize
+from exilio.sources.lake import materialize, new_run_folder
 from exilio.sources.landed import read_landed_table
 
 #: A year whose grand total is below this share of the previous year's is still being reported.
@@ -125,13 +125,17 @@ def recognition_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipelin
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
-def recognition_outcome_model(decisions: DataFrame, holdout_years: int = 1) -> DataFrame:
+def recognition_outcome_model(decisions: DataFrame, holdout_years: int = 1,
+                              model_path: str | None = None) -> DataFrame:
     """Probability that a decision recognises the applicant, per (host, origin, procedure, year).
 
     Trained on decision outcomes of all but the last ``holdout_years`` years
-    (each group weighted by its decisions) and applied to every group. Output:
-    the group keys, decided, recognized, observed_rate, predicted_rate and
-    whether the group was held out of training.
+    (each group weighted by its decisions) and applied to every group. The
+    fitted pipeline is saved to ``model_path`` (by default a fresh folder under
+    the shared checkpoint folder) and scoring uses the saved model, which can
+    be reloaded later with ``PipelineModel.load``. Output: the group keys,
+    decided, recognized, observed_rate, predicted_rate and whether the group
+    was held out of training.
     """
     # the pipeline stages each pass over their input; the decision groups are
     # stored once so the decisions table is scanned a single time
@@ -139,8 +143,9 @@ def recognition_outcome_model(decisions: DataFrame, holdout_years: int = 1) -> D
     last = groups.agg(F.max("year")).scalar()
     cutoff = last - holdout_years
     train = _weighted_examples(groups.where(F.col("year") <= cutoff))
-    fitted = recognition_pipeline().fit(train)
-    scored = fitted.transform(groups.withColumn("weight", F.lit(1.0)))
+    path = model_path or new_run_folder(decisions.sparkSession, "recognition-model")
+    recognition_pipeline().fit(train).write().overwrite().save(path)
+    scored = PipelineModel.load(path).transform(groups.withColumn("weight", F.lit(1.0)))
     return scored.select(
         ASYLUM_ISO, ORIGIN_ISO, "procedure_type", "year", "decided", "recognized",
         (F.col("recognized") / F.col("decided")).alias("observed_rate"),

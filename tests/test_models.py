@@ -64,3 +64,16 @@ def test_recognition_model_beats_base_rate_on_held_out_year(spark):
     model_err = np.average(abs(held.predicted_rate - held.observed_rate), weights=held.decided)
     base_err = np.average(abs(base - held.observed_rate), weights=held.decided)
     assert model_err < 0.5 * base_err
+
+
+def test_model_scores_after_observed_jobs(spark):
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+    obs = Observation("rows")
+    spark.range(5).observe(obs, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    assert obs.get["n"] == 5
+    # made-up decisions over three years
+    rows = [{"year": y, "country_of_asylum_iso": h, "country_of_origin_iso": "XXX", "procedure_type": "G",
+             "dec_recognized": r, "dec_rejected": 10 - r} for y in (2022, 2023, 2024) for h, r in (("AAA", 8), ("BBB", 2))]
+    out = models.recognition_outcome_model(frame(spark, "asylum_decisions", rows)).collect()
+    assert len(out) == 6 and all(0.0 < r.predicted_rate < 1.0 for r in out)
