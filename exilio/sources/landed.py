@@ -81,7 +81,7 @@ def list_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
 
 
 ZIP_MEMBER_SCHEMA = "archive string, member string"
-ZIP_RECORD_SCHEMA = "archive string, member string, line long, fields array<string>"
+ZIP_RECORD_SCHEMA = "archive string, member string, line long, record string"
 
 
 def _zip_members(exclude: str):
@@ -115,12 +115,13 @@ def _zip_members(exclude: str):
 
 
 def _member_records(batch_rows: int):
-    """Task streaming the CSV records of one archive member in bounded batches.
+    """Task cutting one archive member into CSV records, in bounded batches.
 
-    The member's header becomes a marker row (line 0, no fields) so an empty
-    member still counts; empty fields become NULL.
+    Only decompression and record boundaries happen in Python: a line whose
+    quote count leaves a quoted field open continues the record. Fields are
+    parsed in the JVM (:func:`bind_records`). The member's header becomes a
+    marker row (line 0, no record) so an empty member still counts.
     """
-    import csv
     import io
     import zipfile
 
@@ -134,20 +135,29 @@ def _member_records(batch_rows: int):
                 with filesystem.open_input_file(inner) as fh, zipfile.ZipFile(fh) as archive, \
                         archive.open(member) as raw:
                     text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
-                    rows: list = [None]
+                    records: list = [None]
                     lines: list[int] = [0]
-                    for n, record in enumerate(csv.reader(text)):
-                        if n == 0:
+                    pending, open_quote, n = "", False, -1
+                    for chunk in text:
+                        pending += chunk
+                        open_quote ^= chunk.count('"') % 2 == 1
+                        if open_quote:
                             continue
-                        rows.append([v if v != "" else None for v in record])
-                        lines.append(n)
-                        if len(rows) >= batch_rows:
+                        n += 1
+                        if n > 0:
+                            records.append(pending.rstrip("\n").rstrip("\r"))
+                            lines.append(n)
+                        pending = ""
+                        if len(records) >= batch_rows:
                             yield pd.DataFrame({"archive": path, "member": member,
-                                                "line": lines, "fields": rows})
-                            rows, lines = [], []
-                    if rows:
+                                                "line": lines, "record": records})
+                            records, lines = [], []
+                    if pending:
+                        records.append(pending.rstrip("\n").rstrip("\r"))
+                        lines.append(n + 1)
+                    if records:
                         yield pd.DataFrame({"archive": path, "member": member,
-                                            "line": lines, "fields": rows})
+                                            "line": lines, "record": records})
     return run
 
 
@@ -183,14 +193,19 @@ def _parse_cell(text: Column, kind: str) -> Column:
 
 
 def bind_records(records: DataFrame, dataset: Dataset) -> DataFrame:
-    """Typed rows of a dataset from string records, binding fields by position.
+    """Typed rows of a dataset from CSV record text, binding fields by position.
 
-    Counts parse as whole numbers in range (a leading space is allowed);
-    anything else is NULL. Short records are NULL-padded, extra fields dropped.
+    Fields are parsed by Spark's CSV parser (quotes, doubled-quote escapes,
+    empty field as NULL). Counts parse as whole numbers in range (a leading
+    space is allowed); anything else is NULL. Short records are NULL-padded,
+    extra fields dropped.
     """
-    cols = [_parse_cell(F.col("fields")[i], kind).alias(name)
+    ddl = ", ".join(f"`f{i}` STRING" for i in range(len(dataset.columns)))
+    fields = F.from_csv(F.col("record"), ddl, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+    parsed = records.select(fields.alias("_f"))
+    cols = [_parse_cell(F.col("_f")[f"f{i}"], kind).alias(name)
             for i, (name, kind) in enumerate(dataset.columns)]
-    return records.select(*cols)
+    return parsed.select(*cols)
 
 
 def read_zipped_csv(spark: SparkSession, paths: str | Sequence[str], dataset: Dataset,
