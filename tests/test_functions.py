@@ -1,6 +1,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from exilio.functions import (
     any_equals,
     compact_key,
@@ -92,3 +94,14 @@ def test_standardise_accepts_a_day_stamp(spark):
     assert row.id_idpidmc == "2023_AAA"
     with pytest.raises(ValueError):
         standardise(snap, ds, "20250701")
+
+
+HEADER_CHARS = st.sampled_from(list("abcXYZ019 .-_+[]()éÉ"))
+
+
+@given(st.text(HEADER_CHARS, max_size=30))
+def test_snake_case_is_idempotent(header):
+    once = snake_case(header)
+    assert snake_case(once) == once
+    assert once == once.lower()
+    assert "__" not in once and " " not in once
