@@ -53,8 +53,9 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of each document and of an edited version, and how alike they and the next document's are."""
-    own, edited, following = (F.col(f"{x}fingerprint") for x in ("", "edited_", "next_"))
-    return fingerprints.compared_with_next(_table(spark, folder, "documents")).select(
+    found = fingerprints.compared_with_next(_table(spark, folder, "documents"))
+    own, edited, following = (found[f"{x}fingerprint"] for x in ("", "edited_", "next_"))
+    return found.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         fingerprints.as_text(own).alias("fingerprint"), fingerprints.as_text(edited).alias("edited_fingerprint"),
         fingerprints.likeness(own, edited).alias("near_edited"), fingerprints.likeness(own, following).alias("near_next"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exilio.llm.order import with_rank
-from exilio.llm.tokens import TextEncoder
+from exilio.llm.tokens import text_encoder
 
 END_ID = 2
 #: Frequencies of a table add up to this power of two.
@@ -145,7 +145,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
                 first, at, size = i + 1, at + size, 0
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number, held = TextEncoder(definition), None, []
+        encoder, number, held = text_encoder(definition), None, []
         for batch in batches:
             shards, doc_ids, texts = (c.to_pylist() for c in batch.columns)
             for own, doc_id, ids in zip(shards, doc_ids, encoder.encode(texts), strict=True):

@@ -11,6 +11,7 @@ import json
 import os
 import re
 from collections.abc import Sequence
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -19,8 +20,10 @@ from tokenizers import Tokenizer
 
 from exilio.llm.hashing import PIECE_BYTES
 
-_KEPT_WORDS = 800_000
+_KEPT_WORDS = 1_500_000
 _STOPS = (",", ".")
+#: From here on, lower case may depend on the letters around or take several characters.
+_FAR = re.compile("[\u0130-\U0010ffff]")
 #: A space with something other than white space on both sides: no token reaches over its left edge.
 _CUT = re.compile(r" (?<=\S )(?=\S)")
 
@@ -39,6 +42,26 @@ def lower_cases(definition: str) -> bool:
     return [x["type"] for x in steps] == ["NFC", "Replace", "Lowercase"]
 
 
+class CaseFolder:
+    """Lower-cases texts where that is sure to change none of the tokenizer's ids."""
+
+    def __init__(self, definition: str) -> None:
+        self.lowers = lower_cases(definition)
+        self.special = [x["content"] for x in json.loads(definition)["added_tokens"]]
+
+    def __call__(self, text: str) -> str:
+        if not self.lowers or _FAR.search(text):
+            return text
+        low = text.lower()
+        return text if any(x in low for x in self.special) else low
+
+
+@lru_cache(maxsize=1)
+def text_encoder(definition: str) -> TextEncoder:
+    """The encoder of this Python worker: what it has learned serves the worker's later tasks too."""
+    return TextEncoder(definition)
+
+
 class TextEncoder:
     """Encodes texts as the tokenizer itself does without special tokens, truncation and padding.
 
@@ -78,7 +101,7 @@ class TextEncoder:
 
     def _few(self, texts: Sequence[str]) -> list[bytes]:
         # the first word of a text has no space before it, so a space marks its key
-        cut = [_CUT.split(" " + t) if self.space else t.split(" ") for t in texts]
+        cut = [_CUT.split(" " + t) if self.space else self.fold(t).split(" ") for t in texts]
         new = set(chain.from_iterable(cut)).difference(self.known)
         # a token ends where a letter is followed by a comma or full stop
         bare = {w: w[:-1] for w in new if w[-1:] in _STOPS and w[-2:-1].isalpha() and w[-2] < "\u0250"}

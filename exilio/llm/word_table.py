@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from exilio.llm.tokens import TextEncoder, lower_cases
+from exilio.llm.tokens import CaseFolder, TextEncoder
 from exilio.sources.lake import materialize
 
 #: Characters of text in a block.
@@ -32,8 +32,7 @@ BLOCK_CHARACTERS = 24 << 20
 _FIELDS = "block long, part int, size int, body binary"
 _TYPES = pa.schema({"block": pa.int64(), "part": pa.int32(), "size": pa.int32(), "body": pa.binary()})
 _TEXTS = -1
-_FAR = re.compile("[İ-\U0010ffff]")
-_STOP = re.compile(r"(?<=[^\W\d_])([,.])(?= |$)")
+_STOP = re.compile(r"(?<=[a-zß-öø-ÿ])([,.])(?= )")
 
 
 def _row(block: int, part: int, body: bytes) -> pa.RecordBatch:
@@ -53,16 +52,11 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def _word_blocks(docs: DataFrame, definition: str, parts: int) -> DataFrame:
     """For each block a row with its texts as word numbers and a row for each part of its distinct words."""
-    lowers = lower_cases(definition)
-    special = [x["content"] for x in json.loads(definition)["added_tokens"]]
+    fold = CaseFolder(definition)
 
     def words(text: str) -> list[str]:
-        if lowers and not _FAR.search(text):
-            # letter case makes no difference to these ids, nor does a space before a comma or full stop
-            low = text.lower()
-            if not any(x in low for x in special):
-                text = _STOP.sub(r" \1", low)
-        return text.split(" ")
+        # a space before a comma or full stop makes no difference to these ids
+        return _STOP.sub(r" \1", fold(text)).split(" ")
 
     def block(number: int, ids: list[int | None], texts: list[str]) -> Iterator[pa.RecordBatch]:
         split = [words(t) for t in texts]
