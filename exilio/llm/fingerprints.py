@@ -18,37 +18,57 @@ from exilio.llm.order import with_rank
 from exilio.llm.quality_rules import bound
 
 K_GRAM = 12
-#: A power of two, since the minimum of a window is built from those of its halves.
-WINDOW = 32
+#: A power of three, since the minimum of a window is built from those of its thirds.
+WINDOW = 27
 _LOW = (1 << 32) - 1
 #: Documents that are held together to find each one's successor.
 _GROUP = 1000
 
 
+def _third(step: int) -> Callable[[Column], Column]:
+    return lambda v: F.transform(v, lambda x, i: F.least(x, F.get(v, i + step), F.get(v, i + 2 * step)))
+
+
+def _minima(raw: Column, offset: Column) -> Column:
+    """The choice of every window of ``raw``, which starts at byte ``offset`` of its text.
+
+    The hash stands above and the position, counted down, below: the minimum
+    is the rightmost of equal hashes.
+    """
+    values = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(raw) - K_GRAM + 1)), lambda i:
+                         F.shiftleft(F.xxhash64(F.substring(raw, i, F.lit(K_GRAM))).bitwiseAND(0x7FFFFFFF), 32)
+                         .bitwiseOR(offset - i))
+    step = 1
+    while step < WINDOW:
+        values = bound(values, _third(step))
+        step *= 3
+    return bound(values, lambda v: F.slice(v, 1, F.greatest(F.lit(1), F.size(v) - WINDOW + 1)))
+
+
+def _chosen(minima: Column) -> Column:
+    return F.transform(F.array_distinct(minima), lambda x: F.struct(
+        F.shiftright(x, 32).cast("int").alias("hash"), (F.lit(_LOW - 1) - x.bitwiseAND(_LOW)).alias("position")))
+
+
 def selected(text: Column) -> Column:
     """Array of ``(hash, position)`` chosen from a text, in order; positions count bytes from 0.
 
     A text shorter than a k-gram is hashed whole; one with fewer hashes than a
     window is one window. A null text counts as empty.
     """
-    def halved(step: int) -> Callable[[Column], Column]:
-        return lambda v: F.transform(v, lambda x, i: F.least(x, F.get(v, i + step)))
-
-    def minima(values: Column) -> Column:
-        count = F.size(values) - WINDOW + 1
-        for power in range(WINDOW.bit_length() - 1):
-            values = bound(values, halved(1 << power))
-        return F.array_distinct(F.slice(values, 1, F.greatest(F.lit(1), count)))
-
-    def hashes(raw: Column) -> Column:
-        # the hash above, the position counted down below: the minimum is the rightmost of equal hashes
-        return F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(raw) - K_GRAM + 1)), lambda i:
-                           F.shiftleft(F.xxhash64(F.substring(raw, i, F.lit(K_GRAM))).bitwiseAND(0x7FFFFFFF), 32)
-                           .bitwiseOR(F.lit(_LOW) - i))
-
-    chosen = bound(bound(F.coalesce(text, F.lit("")).cast("binary"), hashes), minima)
-    return F.transform(chosen, lambda x: F.struct(
-        F.shiftright(x, 32).cast("int").alias("hash"), (F.lit(_LOW - 1) - x.bitwiseAND(_LOW)).alias("position")))
+    return bound(F.coalesce(text, F.lit("")).cast("binary"), lambda raw: _chosen(_minima(raw, F.lit(_LOW))))
+
+
+def selected_with_edited(text: Column, edited: Column, common: Column) -> Column:
+    """Struct of :func:`selected` of both texts, which begin with the same ``common`` bytes.
+
+    Windows that lie in the common part are only looked at once.
+    """
+    shared = F.greatest(F.lit(0), common - K_GRAM - WINDOW + 1)
+    rest = F.substring(edited.cast("binary"), shared + 1, F.length(edited.cast("binary")))
+    return bound(_minima(text.cast("binary"), F.lit(_LOW)), lambda own: F.struct(
+        _chosen(own).alias("own"),
+        _chosen(F.concat(F.slice(own, 1, shared), bound(rest, lambda raw: _minima(raw, F.lit(_LOW) - shared)))).alias("edited")))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -84,9 +104,11 @@ def compared_with_next(docs: DataFrame) -> DataFrame:
     order = Window.partitionBy("group").orderBy("place", "text")
     quarter = (F.length("text") / 4).cast("int")
     edited = placed.withColumn("_next", F.coalesce(F.lead("text").over(order), F.lit(""))).withColumn(
-        "edited", F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 4) as int))"),
-                           F.substring(F.col("_next"), F.lit(1), quarter)))
-    marked = edited.withColumn("fingerprint", selected(F.col("text")))
-    return (marked.withColumn("next_fingerprint", F.lead("fingerprint").over(order)).where("own")
-            .withColumn("edited_fingerprint", selected(F.col("edited")))
-            .select("doc_id", "text", "edited", "fingerprint", "edited_fingerprint", "next_fingerprint"))
+        "_own", F.substring(F.col("text"), F.lit(1), F.length("text") - quarter)).select(
+        "*", F.concat("_own", F.substring(F.col("_next"), F.lit(1), quarter)).alias("edited"),
+        F.octet_length("_own").alias("_common"))
+    marked = edited.withColumn("_both", selected_with_edited(F.col("text"), F.col("edited"), F.col("_common")))
+    # the whole struct moves up, since taking a field here would compute it once for each use
+    return (marked.withColumn("_following", F.lead("_both").over(order)).where("own")
+            .select("doc_id", "text", "edited", F.col("_both.own").alias("fingerprint"),
+                    F.col("_both.edited").alias("edited_fingerprint"), F.col("_following.own").alias("next_fingerprint")))

@@ -96,7 +96,10 @@ def repeated_cells(docs: DataFrame, width: int, cells: int) -> np.ndarray:
 
 
 def _repeated_windows(docs: DataFrame, width: int, bits: np.ndarray) -> DataFrame:
-    """``(hash, sum, doc_id, version, at)`` of each window that the sketch holds for repeated."""
+    """``(hash, sum, doc_id, at)`` of each window that the sketch holds for repeated.
+
+    ``at`` is the first word, and in the bits from 40 up the version of the text.
+    """
     cells = bits.shape[1] * 8
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
@@ -112,10 +115,10 @@ def _repeated_windows(docs: DataFrame, width: int, bits: np.ndarray) -> DataFram
                 text = text[kept] + first
                 yield pa.RecordBatch.from_pydict({
                     "hash": hashes[kept].view(np.int64), "sum": sums[kept], "doc_id": ids[text].astype(np.int64),
-                    "version": versions[text].astype(np.int32), "at": at[kept].astype(np.int32)})
+                    "at": versions[text].astype(np.int64) << 40 | at[kept]})
 
     return (docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", _version(docs["text"]), "text")
-            .mapInArrow(windows, "hash long, sum int, doc_id long, version int, at int"))
+            .mapInArrow(windows, "hash long, sum int, doc_id long, at long"))
 
 
 def _version(text: Column) -> Column:
@@ -143,9 +146,9 @@ def repeated_stretches(docs: DataFrame, width: int = WINDOW_WORDS, cells: int =
     the last. One row for each document that has any.
     """
     windows = _repeated_windows(docs, width, repeated_cells(docs, width, _sketch_cells(docs, cells)))
-    earliest = (windows.groupBy("hash", "sum").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                .where("first < last").select("hash", "sum", "first"))
-    later = windows.join(earliest, ["hash", "sum"]).where("doc_id > first").select("doc_id", "version", "at")
+    earliest = windows.groupBy("hash", "sum").agg(F.min("doc_id").alias("first"))
+    later = windows.join(earliest, ["hash", "sum"]).where("doc_id > first").select(
+        "doc_id", F.shiftright("at", 40).cast("int").alias("version"), F.col("at").bitwiseAND((1 << 40) - 1).cast("int").alias("at"))
     return later.groupBy("doc_id", "version").agg(F.collect_list("at").alias("at")).select(
         "doc_id", "version", _stretches(width)("at").alias("stretches"))
 
