@@ -76,10 +76,10 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.space = " " if self._ids(["a a"])[0] != b"".join(self._ids(["a", "a"])) else ""
         self.known: dict[str, bytes] = {}
-        steps = (json.loads(definition).get("normalizer") or {}).get("normalizers", [])
         self.stops = dict(zip(_STOPS, self._ids(list(_STOPS)), strict=True))
+        self.fold = CaseFolder(definition)
         self.lower = None
-        if [x["type"] for x in steps] == ["NFC", "Replace", "Lowercase"]:
+        if self.fold.lowers:
             # for words of plain Latin letters all this amounts to str.lower
             self.lower = Tokenizer.from_str(definition)
             self.lower.normalizer = None
@@ -104,7 +104,7 @@ class TextEncoder:
         cut = [_CUT.split(" " + t) if self.space else self.fold(t).split(" ") for t in texts]
         new = set(chain.from_iterable(cut)).difference(self.known)
         # a token ends where a letter is followed by a comma or full stop
-        bare = {w: w[:-1] for w in new if w[-1:] in _STOPS and w[-2:-1].isalpha() and w[-2] < "\u0250"}
+        bare = {w: w[:-1] for w in new if w[-1:] in _STOPS and w[-2:-1].isalpha() and w[-2] < "\u0130"}
         self._learn(new.difference(bare).union(bare.values()).difference(self.known))
         self.known.update((w, self.known[x] + self.stops[w[-1]]) for w, x in bare.items())
         out = [b"".join(map(self.known.__getitem__, words)) for words in cut]
