@@ -34,7 +34,7 @@ SKETCH_ROWS = 2
 #: Cells of a row of the sketch: 2^29 take 64 MB a row in each Python worker.
 MAX_CELLS = 1 << 29
 _SEGMENT = 1 << 20
-_HELD_WINDOWS = 1 << 22
+_HELD_WINDOWS = 1 << 21
 _PARTIAL = pa.schema({"part": pa.int32(), "often": pa.bool_(), "size": pa.int32(), "gaps": pa.binary()})
 _MERGED = pa.schema({"part": pa.int32(), "bits": pa.binary()})
 #: Removed stretches are sent to all tasks up to this size; beyond it they are joined by shuffle.
