@@ -5,29 +5,26 @@ Headers are metadata, so this runs once on the driver per table, never per row.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 
-_SEPARATORS = re.compile(r"[\s.\-]+")
-_CAPITALISED_WORD = re.compile(r"(.)([A-Z][a-z]+)")
-_LOWER_THEN_CAPITAL = re.compile(r"([a-z0-9])([A-Z])")
-_REPEATED_UNDERSCORE = re.compile(r"_+")
-
 
 def snake_case(name: str) -> str:
-    """Normalise one header.
+    """Normalise one header to lower snake case.
 
-    In order: trim; each run of white space, dots and hyphens becomes ``_``;
-    ``_`` goes before a capital that starts a lower-case run, and between a
-    lower-case letter or digit and a capital; repeated ``_`` collapse; lower-case.
-    Other characters survive: ``Female 60+`` becomes ``female_60+``. Idempotent.
+    White space, dots and hyphens separate words, as does a capital letter that
+    starts a lower-case word or follows a lower-case letter or digit. Other
+    characters survive: ``Female 60+`` becomes ``female_60+``. Idempotent.
     """
-    out = _SEPARATORS.sub("_", name.strip())
-    out = _CAPITALISED_WORD.sub(r"\1_\2", out)
-    out = _LOWER_THEN_CAPITAL.sub(r"\1_\2", out)
-    out = _REPEATED_UNDERSCORE.sub("_", out)
-    return out.lower()
+    text, out = name.strip(), []
+    for before, char, after in zip(" " + text, text, text[1:] + " "):
+        capital = "A" <= char <= "Z"
+        starts_word = capital and out and ("a" <= after <= "z" or "a" <= before <= "z" or "0" <= before <= "9")
+        separator = char.isspace() or char in ".-_"
+        if (separator or starts_word) and out[-1:] != ["_"]:
+            out.append("_")
+        if not separator:
+            out.append(char.lower())
+    return "".join(out)
 
 
 def snake_case_columns(df: DataFrame) -> DataFrame:

@@ -72,28 +72,15 @@ def full_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     """Full outer equi-join on ``keys`` in which a NULL key never matches.
 
     Same rows and columns as ``left.join(right, keys, "full")`` (keys first,
-    taken from whichever side has them), written as matched pairs plus
-    left-only plus right-only rows. Spark's adaptive execution can split a hot
-    key in the inner and anti joins, which it cannot do inside a full outer
-    sort-merge join; each side is still shuffled once, since the branches
-    share their exchanges.
+    taken from whichever side has them), written as a left outer join plus the
+    right side's unmatched rows. Adaptive execution can split a hot key in both
+    joins, which it cannot do inside a full outer sort-merge join; the price is
+    that each side is shuffled up to twice.
     """
     keys = list(keys)
-    matched = left.join(right, keys, "inner")
-    left_only = left.join(right.select(*keys).distinct(), keys, "left_anti")
+    with_left = left.join(right, keys, "left")
     right_only = right.join(left.select(*keys).distinct(), keys, "left_anti")
-    return (matched.unionByName(left_only, allowMissingColumns=True)
-            .unionByName(right_only, allowMissingColumns=True))
-
-
-def sum_by(df: DataFrame, keys: Sequence[str | Column], measures: Mapping[str, str]) -> DataFrame:
-    """Grouped sums (``out <- in``). NULLs are skipped; an all-NULL group is NULL."""
-    return df.groupBy(*keys).agg(*[F.sum(src).alias(out) for out, src in measures.items()])
-
-
-def mean_by(df: DataFrame, keys: Sequence[str | Column], measures: Sequence[str]) -> DataFrame:
-    """Grouped unweighted means of the non-NULL values; each keeps its column name."""
-    return df.groupBy(*keys).agg(*[F.avg(m).alias(m) for m in measures])
+    return with_left.unionByName(right_only, allowMissingColumns=True)
 
 
 def by_country(kpi: DataFrame, role: str, sums: Mapping[str, str],
@@ -129,8 +116,3 @@ def align_all(parts: Mapping[str, DataFrame], keys: Sequence[str],
     return (union.groupBy(*keys, "_part")
             .agg(*[F.max(m).alias(m) for m in measures])
             .drop("_part"))
-
-
-def with_compact_id(df: DataFrame, *parts: str, name: str = "id") -> DataFrame:
-    """Attach a gold key: ``parts`` joined by ``_`` with NULL parts skipped."""
-    return df.withColumn(name, compact_key(*parts))

@@ -54,11 +54,6 @@ def unpivot_years(df: DataFrame, ids: Sequence[str], years: Sequence[int],
     return df.select(*ids, F.inline(cells))
 
 
-def with_key(df: DataFrame, name: str, parts: Sequence[str]) -> DataFrame:
-    """Attach a silver key: ``parts`` as text joined by ``_``, NULL parts keeping empty slots."""
-    return df.withColumn(name, slot_key(*parts))
-
-
 def standardise(snapshot: DataFrame, dataset: Dataset, stamp: str | int,
                 population_years: Sequence[int] = DEFAULT_POPULATION_YEARS,
                 hook: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:

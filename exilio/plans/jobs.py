@@ -37,7 +37,10 @@ def landed_silver(spark: SparkSession, folder: str, table: str, stamp: str | int
                   population_years: Sequence[int] = DEFAULT_POPULATION_YEARS) -> DataFrame:
     """Silver rows of a landed Parquet extract taken as one snapshot (not written)."""
     ds = by_table(table)
-    snapshot = lake.stamp_rows(read_landed_table(spark, folder, ds), stamp)
+    snapshot = read_landed_table(spark, folder, ds)
+    if len(str(stamp)) == 10 and str(stamp).isdigit():
+        # a day (yyyy-MM-dd) is not an intake hour, so its rows carry no stamp
+        snapshot = lake.stamp_rows(snapshot, stamp)
     return standardise(snapshot, ds, stamp, population_years)
 
 

@@ -13,45 +13,29 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exilio.operators.relational import bounded_broadcast
 from exilio.sources.datasets import ASYLUM_ISO, ORIGIN_ISO, by_table
 from exilio.sources.lake import materialize, new_run_folder
 from exilio.sources.landed import read_landed_table
 
-#: A year whose grand total is below this share of the previous year's is still being reported.
-PARTIAL_YEAR_SHARE = 0.5
+def applications_forecast(applications: DataFrame, forecast_year: int | None = None) -> DataFrame:
+    """National applications per host in one year from a least-squares linear trend.
 
-
-def complete_years(totals: DataFrame, share: float = PARTIAL_YEAR_SHARE) -> DataFrame:
-    """Years of ``(year, applied)`` totals that are fully reported.
-
-    A year is partial when its grand total is below ``share`` of the previous
-    year's; that year and any later one are left out.
-    """
-    grand = totals.groupBy("year").agg(F.sum("applied").alias("_g"))
-    w = Window.orderBy("year")
-    flagged = grand.withColumn("_partial", F.col("_g") < F.lit(share) * F.lag("_g").over(w))
-    first_partial = flagged.where(F.col("_partial")).agg(F.min("year")).scalar()
-    return grand.where(F.col("year") < F.coalesce(first_partial, F.lit(10_000))).select("year")
-
-
-def applications_forecast(applications: DataFrame) -> DataFrame:
-    """Next year's national applications per host from a least-squares linear trend.
-
-    Fitted on each host's fully reported annual totals (a partly reported last
-    year is left out). With one year the forecast repeats it. Forecasts are
+    Fitted on each host's totals of all years before ``forecast_year``, however
+    they move. By default that is the last year with applications, which is
+    still being reported. With one year the forecast repeats it. Forecasts are
     floored at 0. Output: host code, years_used, first_year, last_year,
     last_applied, slope (applications per year), forecast_year, forecast.
     """
-    # one scan of the applications: the annual totals (hosts x years) are
-    # stored once and both the year check and the fit read them
+    # one scan of the applications: the annual totals (hosts x years) are stored once
     annual = materialize(applications.where(F.col("year").isNotNull() & F.col(ASYLUM_ISO).isNotNull())
                          .groupBy("year", ASYLUM_ISO).agg(F.sum("applied").alias("applied"))
                          .where(F.col("applied").isNotNull()))
-    full = annual.join(bounded_broadcast(complete_years(annual)), "year")
+    if forecast_year is None:
+        forecast_year = annual.agg(F.max("year")).scalar()
+    full = annual.where(F.col("year") < F.lit(forecast_year))
     x = F.col("year").cast("double")
     y = F.col("applied").cast("double")
     fit = full.groupBy(ASYLUM_ISO).agg(
@@ -64,35 +48,40 @@ def applications_forecast(applications: DataFrame) -> DataFrame:
         .otherwise(F.lit(0.0))
     fit = fit.withColumn("slope", slope)
     intercept = (F.col("sy") - F.col("slope") * F.col("sx")) / n
-    target = F.col("last_year") + 1
+    target = F.lit(forecast_year).cast("int")
     forecast = F.greatest(F.lit(0.0), intercept + F.col("slope") * target.cast("double"))
     return fit.select(ASYLUM_ISO, "years_used", "first_year", "last_year", "last_applied",
                       "slope", target.alias("forecast_year"), forecast.alias("forecast"))
 
 
-def displaced_population_nowcast(displaced: DataFrame, decisions: DataFrame) -> DataFrame:
+def displaced_population_nowcast(displaced: DataFrame, applications: DataFrame, decisions: DataFrame) -> DataFrame:
     """Displaced population per (host, origin) for the year after the last published one.
 
-    nowcast = last published total + protection granted so far in the nowcast
-    year (recognised plus complementary decisions for the pair). Pairs with no
-    published total for the last published year are not estimated.
+    nowcast = last published total + applications lodged in the nowcast year -
+    claims rejected or closed in it, 0 at least. Recognised applicants stay in
+    the population, so recognition changes nothing. Every pair with a published
+    total, an application or a decision gets a row; what it lacks counts as 0,
+    except that ``published_total`` stays NULL.
     """
     pair = [ASYLUM_ISO, ORIGIN_ISO]
-    published = (displaced.where(F.col("year").isNotNull())
-                 .groupBy("year", *pair).agg(F.sum("total").alias("total")))
-    last_year = published.agg(F.max("year")).scalar()
-    base = (published.where(F.col("year") == last_year)
-            .select(*pair, F.col("year").alias("published_year"), F.col("total").alias("published_total"))
-            .where(F.col("published_total").isNotNull()))
-    granted = (decisions.where(F.col("year") == last_year + 1)
-               .groupBy(*pair).agg(F.sum(F.coalesce("dec_recognized", F.lit(0))
-                                         + F.coalesce("dec_other", F.lit(0))).alias("granted")))
-    joined = base.join(granted, [base[c].eqNullSafe(granted[c]) for c in pair], "left") \
-        .select(*[base[c] for c in pair], "published_year", "published_total", "granted")
-    return joined.select(
-        (F.col("published_year") + 1).alias("year"), *pair, "published_year", "published_total",
-        F.coalesce("granted", F.lit(0)).alias("granted_this_year"),
-        (F.col("published_total") + F.coalesce("granted", F.lit(0))).alias("nowcast_total"))
+    last_year = displaced.agg(F.max("year")).scalar()
+    measures = ["published_total", "applied_this_year", "ended_this_year"]
+
+    def part(rows: DataFrame, year: int | None, name: str, value: Column) -> DataFrame:
+        return rows.where(F.col("year") == F.lit(year)).select(
+            *pair, *[(value if m == name else F.lit(None)).cast("long").alias(m) for m in measures])
+
+    following = None if last_year is None else last_year + 1
+    ended = F.coalesce("dec_rejected", F.lit(0)) + F.coalesce("dec_closed", F.lit(0))
+    parts = (part(displaced, last_year, "published_total", F.col("total"))
+             .unionByName(part(applications, following, "applied_this_year", F.col("applied")))
+             .unionByName(part(decisions, following, "ended_this_year", ended)))
+    known = parts.groupBy(*pair).agg(*[F.sum(m).alias(m) for m in measures])
+    applied, left = (F.coalesce(m, F.lit(0)) for m in measures[1:])
+    return known.select(
+        F.lit(following).cast("int").alias("year"), *pair, F.lit(last_year).cast("int").alias("published_year"),
+        "published_total", applied.alias("applied_this_year"), left.alias("ended_this_year"),
+        F.greatest(F.lit(0), F.coalesce("published_total", F.lit(0)) + applied - left).alias("nowcast_total"))
 
 
 def decision_groups(decisions: DataFrame) -> DataFrame:
@@ -160,6 +149,7 @@ def run_applications_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def run_displaced_population_nowcast(spark: SparkSession, folder: str) -> DataFrame:
     return displaced_population_nowcast(
         read_landed_table(spark, folder, by_table("displaced_population")),
+        read_landed_table(spark, folder, by_table("asylum_applications")),
         read_landed_table(spark, folder, by_table("asylum_decisions")))
 
 

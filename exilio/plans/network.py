@@ -35,7 +35,7 @@ def corridor_edges(applications: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, steps_per_check: int = 4, max_steps: int = 10_000) -> DataFrame:
     """Label every node with the smallest node id of its component (min-label propagation).
 
-    Converges after at most the graph's diameter steps. Returns ``(node, component)``.
+    Converges after at most the graph's diameter steps and raises if ``max_steps`` are not enough. Returns ``(node, component)``.
     The edges are stored first, so the table they come from is scanned once.
     """
     edges = lake.materialize(edges)
@@ -55,8 +55,8 @@ def connected_components(edges: DataFrame, steps_per_check: int = 4, max_steps:
                    .where(F.col("component") != F.col("_before")).limit(1).count())
         labels = current
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components have not settled after {max_steps} steps")
 
 
 def displacement_corridor_components(applications: DataFrame) -> DataFrame:
@@ -114,6 +114,8 @@ def attraction_scores(edges: DataFrame, damping: float = 0.85, tolerance: float
         x = current
         if moved is None or moved <= tolerance:
             break
+    else:
+        raise RuntimeError(f"scores have not settled after {max_steps} steps")
     total = x.agg(F.sum("x")).scalar()
     return x.select(F.col("node").alias("country_iso"), (F.col("x") / total).alias("score"))
 

@@ -86,12 +86,14 @@ def stamp_rows(df: DataFrame, stamp: str | int) -> DataFrame:
     return df.withColumn(STAMP_COLUMN, F.lit(stamp_to_int(stamp)).cast("int"))
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Add the stamped rows of ``df`` to a bronze history, replacing that stamp only."""
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(STAMP_COLUMN)
-       .parquet(path))
+def write_snapshot(df: DataFrame, path: str, stamp: str | int) -> None:
+    """Add the rows of ``df`` to a bronze history as snapshot ``stamp``.
+
+    The stamp's own folder is replaced whole, so an extract without rows leaves
+    an empty snapshot, and other stamps are not touched.
+    """
+    (df.drop(STAMP_COLUMN).write.mode("overwrite")
+       .parquet(f"{path}/{STAMP_COLUMN}={stamp_to_int(stamp)}"))
 
 
 def read_snapshot(spark: SparkSession, path: str, stamp: str | int) -> DataFrame:
@@ -125,11 +127,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_gold(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
-    """A stored KPI table, for use as the input of another."""
-    return read_table(spark, gold_path(gold_root, name))
-
-
 def observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """Attach a row counter that fills in when an action consumes ``df``."""
     obs = Observation(name)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,7 +79,8 @@ def list_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return []
         raise
-    return sorted(listing.inputFiles())
+    # Spark lists encoded URIs, but reads paths as they are written
+    return sorted(unquote(path) for path in listing.inputFiles())
 
 
 ZIP_MEMBER_SCHEMA = "archive string, member string"
@@ -92,6 +95,7 @@ def _zip_members(exclude: str):
     filesystem layer (local, HDFS, object stores) and never read whole.
     """
     import zipfile
+    from urllib.parse import quote
 
     import pandas as pd
     from pyarrow import fs
@@ -100,7 +104,7 @@ def _zip_members(exclude: str):
         for batch in batches:
             archives, members = [], []
             for path in batch["path"]:
-                filesystem, inner = fs.FileSystem.from_uri(path)
+                filesystem, inner = fs.FileSystem.from_uri(quote(path, safe=":/@"))
                 with filesystem.open_input_file(inner) as fh, zipfile.ZipFile(fh) as archive:
                     names = archive.namelist()
                     if "[Content_Types].xml" in names:
@@ -114,16 +118,38 @@ def _zip_members(exclude: str):
     return run
 
 
+def quote_stays_open(line: str, inside: bool) -> bool:
+    """Does a quoted CSV field go on after ``line``? ``inside``: it began in one.
+
+    A quote opens a field only where the field starts; two in a row inside one are text.
+    """
+    at = 0
+    while True:
+        if inside:
+            at = line.find('"', at)
+            if at < 0:
+                return True
+            inside, at = line[at + 1:at + 2] == '"', at + 1 + (line[at + 1:at + 2] == '"')
+        elif at == 0 and line[:1] == '"':
+            inside, at = True, 1
+        else:
+            at = line.find(',"', at)
+            if at < 0:
+                return False
+            inside, at = True, at + 2
+
+
 def _member_records(batch_rows: int):
     """Task cutting one archive member into CSV records, in bounded batches.
 
-    Only decompression and record boundaries happen in Python: a line whose
-    quote count leaves a quoted field open continues the record. Fields are
+    Only decompression and record boundaries happen in Python: a line that
+    leaves a quoted field open continues the record. Fields are
     parsed in the JVM (:func:`bind_records`). The member's header becomes a
     marker row (line 0, no record) so an empty member still counts.
     """
     import io
     import zipfile
+    from urllib.parse import quote
 
     import pandas as pd
     from pyarrow import fs
@@ -131,7 +157,7 @@ def _member_records(batch_rows: int):
     def run(batches):
         for batch in batches:
             for path, member in zip(batch["archive"], batch["member"]):
-                filesystem, inner = fs.FileSystem.from_uri(path)
+                filesystem, inner = fs.FileSystem.from_uri(quote(path, safe=":/@"))
                 with filesystem.open_input_file(inner) as fh, zipfile.ZipFile(fh) as archive, \
                         archive.open(member) as raw:
                     text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
@@ -140,9 +166,13 @@ def _member_records(batch_rows: int):
                     pending, open_quote, n = "", False, -1
                     for chunk in text:
                         pending += chunk
-                        open_quote ^= chunk.count('"') % 2 == 1
+                        open_quote = quote_stays_open(chunk, open_quote)
                         if open_quote:
                             continue
+                        if n >= 0 and not pending.strip("\r\n"):
+                            # blank lines are no records, as in CSV files
+                            pending = ""
+                            continue
                         n += 1
                         if n > 0:
                             records.append(pending.rstrip("\n").rstrip("\r"))
@@ -206,10 +236,3 @@ def bind_records(records: DataFrame, dataset: Dataset) -> DataFrame:
     cols = [_parse_cell(F.col("_f")[f"f{i}"], kind).alias(name)
             for i, (name, kind) in enumerate(dataset.columns)]
     return parsed.select(*cols)
-
-
-def read_zipped_csv(spark: SparkSession, paths: str | Sequence[str], dataset: Dataset,
-                    exclude: str = "footnotes") -> DataFrame:
-    """Typed rows of a dataset from every CSV member of landed zip archives."""
-    records = read_zipped_records(spark, paths, exclude)
-    return bind_records(records.where(F.col("line") > 0), dataset)

@@ -28,21 +28,30 @@ def test_forecast_matches_least_squares(spark):
         assert got[host].forecast == pytest.approx(max(0.0, intercept + slope * 2025), rel=1e-9)
 
 
-def test_nowcast_adds_protection_granted(spark):
-    # made-up displaced totals and decisions
+def test_forecast_keeps_years_after_a_dip(spark):
+    # made-up totals: 2020 is far below the years around it
+    rows = [{"year": y, "country_of_asylum_iso": "AAA", "applied": v}
+            for y, v in {2018: 100, 2019: 110, 2020: 20, 2021: 120, 2022: 130, 2023: 140}.items()]
+    [got] = models.applications_forecast(frame(spark, "asylum_applications", rows), 2024).collect()
+    assert (got.years_used, got.first_year, got.last_year, got.forecast_year) == (6, 2018, 2023, 2024)
+
+
+def test_nowcast_covers_every_pair(spark):
+    # made-up displaced totals, applications and decisions
+    pair = {"country_of_asylum_iso": "AAA", "country_of_origin_iso": "BBB"}
     displaced = frame(spark, "displaced_population", [
-        {"year": 2023, "country_of_asylum_iso": "AAA", "country_of_origin_iso": "BBB", "total": 90},
-        {"year": 2024, "country_of_asylum_iso": "AAA", "country_of_origin_iso": "BBB", "total": 100},
-        {"year": 2024, "country_of_asylum_iso": "AAA", "country_of_origin_iso": "BBB", "total": 5},
+        {"year": 2023, **pair, "total": 90}, {"year": 2024, **pair, "total": 100}, {"year": 2024, **pair, "total": 5},
         {"year": 2024, "country_of_asylum_iso": "CCC", "country_of_origin_iso": None, "total": 7}])
+    applications = frame(spark, "asylum_applications", [
+        {"year": 2025, **pair, "applied": 30}, {"year": 2024, **pair, "applied": 1000},
+        {"year": 2025, "country_of_asylum_iso": "DDD", "country_of_origin_iso": "BBB", "applied": 4}])
     decisions = frame(spark, "asylum_decisions", [
-        {"year": 2025, "country_of_asylum_iso": "AAA", "country_of_origin_iso": "BBB",
-         "dec_recognized": 3, "dec_other": 2, "dec_rejected": 50},
-        {"year": 2024, "country_of_asylum_iso": "AAA", "country_of_origin_iso": "BBB", "dec_recognized": 40},
-        {"year": 2025, "country_of_asylum_iso": "CCC", "country_of_origin_iso": None, "dec_recognized": 1}])
-    got = {(r.country_of_asylum_iso, r.country_of_origin_iso): (r.year, r.nowcast_total)
-           for r in models.displaced_population_nowcast(displaced, decisions).collect()}
-    assert got == {("AAA", "BBB"): (2025, 110), ("CCC", None): (2025, 8)}
+        {"year": 2025, **pair, "dec_recognized": 3, "dec_rejected": 8, "dec_closed": 2},
+        {"year": 2025, "country_of_asylum_iso": "EEE", "country_of_origin_iso": "BBB", "dec_rejected": 6}])
+    got = {(r.country_of_asylum_iso, r.country_of_origin_iso): (r.year, r.published_total, r.nowcast_total)
+           for r in models.displaced_population_nowcast(displaced, applications, decisions).collect()}
+    assert got == {("AAA", "BBB"): (2025, 105, 125), ("CCC", None): (2025, 7, 7),
+                   ("DDD", "BBB"): (2025, None, 4), ("EEE", "BBB"): (2025, None, 0)}
 
 
 def test_recognition_model_beats_base_rate_on_held_out_year(spark):

@@ -22,7 +22,7 @@ def test_snapshot_read_lists_only_its_stamp(spark, scratch):
     path = lake.bronze_path(scratch, ds)
     rows = spark.createDataFrame([(2023, "A", "AAA", 1)], ds.schema)
     for stamp in ("2026010100", "2026020100"):
-        lake.write_snapshot(lake.stamp_rows(rows, stamp), path)
+        lake.write_snapshot(rows, path, stamp)
     files = lake.read_snapshot(spark, path, "2026020100").inputFiles()
     assert files and all("intakeDate=2026020100" in f for f in files)
 
