@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,13 +96,12 @@ def repeated_cells(docs: DataFrame, width: int, cells: int) -> np.ndarray:
     return out.reshape(SKETCH_ROWS, -1)
 
 
-def _repeated_windows(docs: DataFrame, width: int, bits: np.ndarray) -> DataFrame:
+def _repeated_windows(docs: DataFrame, width: int, shared: Broadcast) -> DataFrame:
     """``(hash, sum, doc_id, at)`` of each window that the sketch holds for repeated.
 
     ``at`` is the first word, and in the bits from 40 up the version of the text.
     """
-    cells = bits.shape[1] * 8
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    cells = shared.value.shape[1] * 8
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,12 +145,15 @@ def repeated_stretches(docs: DataFrame, width: int = WINDOW_WORDS, cells: int =
     ``stretches`` holds pairs of 32-bit numbers, first word and the word after
     the last. One row for each document that has any.
     """
-    windows = _repeated_windows(docs, width, repeated_cells(docs, width, _sketch_cells(docs, cells)))
+    shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, width, _sketch_cells(docs, cells)))
+    windows = _repeated_windows(docs, width, shared)
     earliest = windows.groupBy("hash", "sum").agg(F.min("doc_id").alias("first"))
     later = windows.join(earliest, ["hash", "sum"]).where("doc_id > first").select(
         "doc_id", F.shiftright("at", 40).cast("int").alias("version"), F.col("at").bitwiseAND((1 << 40) - 1).cast("int").alias("at"))
-    return later.groupBy("doc_id", "version").agg(F.collect_list("at").alias("at")).select(
-        "doc_id", "version", _stretches(width)("at").alias("stretches"))
+    found = materialize(later.groupBy("doc_id", "version").agg(F.collect_list("at").alias("at")).select(
+        "doc_id", "version", _stretches(width)("at").alias("stretches")))
+    shared.unpersist()
+    return found
 
 
 def _kept_text(as_words: bool) -> Callable[[Column, Column], Column]:
@@ -183,7 +186,7 @@ def without_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, cells:
     ids, so they keep their words and come back repeated. ``cells`` sets the
     size of the sketch, a power of two from 2^20; 0 fits it to the texts.
     """
-    removed = materialize(repeated_stretches(docs, width, cells))
+    removed = repeated_stretches(docs, width, cells)
     size = removed.agg(F.sum(F.length("stretches") + 32)).first()[0] or 0
     removed = removed.select(F.col("doc_id").alias("_of"), F.col("version").alias("_version"), "stretches")
     texts = docs.select(F.struct(*docs.columns).alias("_row"), _version(docs["text"]))

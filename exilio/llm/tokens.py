@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from exilio.llm.hashing import PIECE_BYTES
 
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 150_000
 _STOPS = (",", ".")
 #: From here on, lower case may depend on the letters around or take several characters.
 _FAR = re.compile("[\u0130-\U0010ffff]")

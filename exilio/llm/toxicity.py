@@ -31,7 +31,7 @@ THRESHOLD = 0.7
 SAMPLE_PER_LABEL = 2000
 SAMPLE_CHARACTERS = 20_000
 _INPUTS = 4
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 100_000
 _BATCH = 1024
 
 
