@@ -12,20 +12,26 @@ import os
 import re
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from exilio.llm.hashing import PIECE_BYTES
 
-_KEPT_WORDS = 150_000
-_STOPS = (",", ".")
+#: Words whose ids a worker keeps; beyond it, those that have not recurred lately are dropped.
+_KEPT_WORDS = 300_000
+#: Words that the tokenizer gets in one call where only letters matter.
+_LINE_WORDS = 200
+#: Characters after the last letter of a word that are always tokens of their own.
+CLOSING = ".,;:!?#$%&*"
 #: From here on, lower case may depend on the letters around or take several characters.
 _FAR = re.compile("[\u0130-\U0010ffff]")
 #: A space with something other than white space on both sides: no token reaches over its left edge.
 _CUT = re.compile(r" (?<=\S )(?=\S)")
+_WIDE = re.compile(r"\s\s")
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -62,54 +68,107 @@ def text_encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
+def _byte_letters() -> dict[int, str]:
+    """How byte-level tokenizers write the letters U+0080 to U+00FF: one printable character a byte.
+
+    Bytes without a printable Latin-1 character of their own are numbered from U+0100.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    names = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+    return {c: "".join(names[b] for b in chr(c).encode()) for c in range(128, 256)}
+
+
+def _sliced(ids: np.ndarray, bounds: list[int]) -> list[bytes]:
+    raw = ids.astype("<u4").tobytes()
+    return [raw[4 * a:4 * b] for a, b in pairwise(bounds)]
+
+
 class TextEncoder:
     """Encodes texts as the tokenizer itself does without special tokens, truncation and padding.
 
-    For tokenizers whose tokens hold at most the space before a word: byte-level
-    ones, and those that drop white space.
+    For byte-level tokenizers whose tokens hold at most the space before a word.
+    They may drop white space.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer, self.plain = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        for tokenizer in (self.tokenizer, self.plain):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
         self.space = " " if self._ids(["a a"])[0] != b"".join(self._ids(["a", "a"])) else ""
-        self.known: dict[str, bytes] = {}
-        self.stops = dict(zip(_STOPS, self._ids(list(_STOPS)), strict=True))
         self.fold = CaseFolder(definition)
-        self.lower = None
-        if self.fold.lowers:
-            # for words of plain Latin letters all this amounts to str.lower
-            self.lower = Tokenizer.from_str(definition)
-            self.lower.normalizer = None
+        # a word of Latin letters is one stretch for the model, so it needs neither patterns nor normalisation
+        self.plain.normalizer, self.plain.pre_tokenizer = None, WhitespaceSplit()
+        self.letters = _byte_letters()
+        # U+0120 stands for the space before a word
+        self.mark, suffix = "\u0120" if self.space else "", json.loads(definition)["model"]["end_of_word_suffix"] or ""
+        vocabulary = self.plain.get_vocab()
+        self.edges = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.edges[[i for x, i in vocabulary.items() if (x.startswith(self.mark) if self.space else x.endswith(suffix))]] = True
+        self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes()
-                for x in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
+        found = [x.ids for x in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
+        ends = list(accumulate(map(len, found), initial=0))
+        return _sliced(np.fromiter(chain.from_iterable(found), np.uint32, ends[-1]), ends)
+
+    def _plain_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of words of Latin letters, many at a time: the tokens themselves tell where a word starts or ends."""
+        marked = [self.mark + (w if w.isascii() else w.translate(self.letters)) for w in words]
+        lines = [" ".join(marked[i:i + _LINE_WORDS]) for i in range(0, len(marked), _LINE_WORDS)]
+        ids = np.fromiter(chain.from_iterable(
+            x.ids for x in self.plain.encode_batch_fast(lines, add_special_tokens=False)), np.uint32)
+        edges = np.flatnonzero(self.edges[ids])
+        if len(edges) != len(words):
+            return self._ids(marked, self.plain)
+        return _sliced(ids, [*edges.tolist(), len(ids)] if self.space else [0, *(edges + 1).tolist()])
 
     def _learn(self, words: set[str]) -> None:
-        if self.lower:
-            plain = {w: w.lower() for w in words if w.isalpha() and w < "\u0100" and max(w) < "\u0100"}
-            lowered = list(set(plain.values()).difference(self.known))
-            self.known.update(zip(lowered, self._ids(lowered, self.lower), strict=True))
-            self.known.update((w, self.known[x]) for w, x in plain.items())
-            words = words.difference(plain)
-        listed = list(words)
-        texts = [w[1:] if self.space and w[:1] == " " else self.space + w for w in listed]
-        self.known.update(zip(listed, self._ids(texts), strict=True))
+        """Add ``words`` to the known ones. Where spaces count, a leading space marks a word without one before it."""
+        known, first = self.known, " " if self.space else ""
+        split, whole = {}, set()
+        for word in words:
+            stem = word.rstrip(CLOSING)
+            if stem != word and stem[-1:].isalpha() and stem[-1] < "\u0130":
+                split[word] = stem, first + word[len(stem):]
+                whole.update(split[word])
+            else:
+                whole.add(word)
+        plain, other = {}, []
+        for word in whole.difference(known):
+            if word.isalpha() and (word.isascii() or max(word) < "\u0100"):
+                plain[word] = word.lower() if self.fold.lowers else word
+            else:
+                other.append(word)
+        lowered = list(set(plain.values()).difference(known))
+        known.update(zip(lowered, self._plain_ids(lowered), strict=True))
+        known.update((w, known[x]) for w, x in plain.items())
+        texts = [w[1:] if self.space and w[:1] == " " else self.space + w for w in other]
+        known.update(zip(other, self._ids(texts), strict=True))
+        known.update((w, known[a] + known[b]) for w, (a, b) in split.items())
+
+    def _cut(self, text: str) -> list[str]:
+        """The text's words as keys of ``known``."""
+        if not self.space:
+            return self.fold(text).replace("\n", " ").split(" ")
+        if _WIDE.search(text):
+            return _CUT.split(" " + text)
+        # a single line break is a token, and the word after it has no space before it
+        lines = [(" " + line).split(" ")[1:] for line in text.split("\n")]
+        for line in lines:
+            line[0] = " " + line[0]
+        return list(chain.from_iterable([*line, " \n"] for line in lines))[:-1]
 
     def _few(self, texts: Sequence[str]) -> list[bytes]:
-        # the first word of a text has no space before it, so a space marks its key
-        cut = [_CUT.split(" " + t) if self.space else self.fold(t).split(" ") for t in texts]
-        new = set(chain.from_iterable(cut)).difference(self.known)
-        # a token ends where a letter is followed by a comma or full stop
-        bare = {w: w[:-1] for w in new if w[-1:] in _STOPS and w[-2:-1].isalpha() and w[-2] < "\u0130"}
-        self._learn(new.difference(bare).union(bare.values()).difference(self.known))
-        self.known.update((w, self.known[x] + self.stops[w[-1]]) for w, x in bare.items())
+        cut = list(map(self._cut, texts))
+        seen = set(chain.from_iterable(cut))
+        new = seen.difference(self.known)
+        self._learn(new)
         out = [b"".join(map(self.known.__getitem__, words)) for words in cut]
         if len(self.known) > _KEPT_WORDS:
-            self.known.clear()
+            self.known = {w: self.known[w] for w in seen.difference(new)}
         return out
 
     def encode_words(self, words: list[str]) -> list[bytes]:

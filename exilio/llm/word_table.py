@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from exilio.llm.tokens import CaseFolder, TextEncoder
+from exilio.llm.tokens import CLOSING, CaseFolder, TextEncoder
 from exilio.sources.lake import materialize
 
 #: Characters of text in a block.
@@ -32,7 +32,7 @@ BLOCK_CHARACTERS = 24 << 20
 _FIELDS = "block long, part int, size int, body binary"
 _TYPES = pa.schema({"block": pa.int64(), "part": pa.int32(), "size": pa.int32(), "body": pa.binary()})
 _TEXTS = -1
-_STOP = re.compile(r"(?<=[a-zß-öø-ÿ])([,.])(?= )")
+_STOP = re.compile(f"(?<=[a-zß-öø-ÿ])([{re.escape(CLOSING)}]+)(?= )")
 
 
 def _row(block: int, part: int, body: bytes) -> pa.RecordBatch:
@@ -55,8 +55,8 @@ def _word_blocks(docs: DataFrame, definition: str, parts: int) -> DataFrame:
     fold = CaseFolder(definition)
 
     def words(text: str) -> list[str]:
-        # a space before a comma or full stop makes no difference to these ids
-        return _STOP.sub(r" \1", fold(text)).split(" ")
+        # a space before closing punctuation makes no difference to these ids, nor does one in place of a line break
+        return _STOP.sub(r" \1", fold(text).replace("\n", " ")).split(" ")
 
     def block(number: int, ids: list[int | None], texts: list[str]) -> Iterator[pa.RecordBatch]:
         split = [words(t) for t in texts]

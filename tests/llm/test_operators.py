@@ -130,6 +130,18 @@ def test_encoder_equals_the_tokenizer(name):
     assert tokens.TextEncoder(tokens.tokenizer_definition(name)).encode(texts) == encoded(name, texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_equals_the_tokenizer_on_mixed_characters(name, monkeypatch):
+    monkeypatch.setattr(tokens, "_KEPT_WORDS", 500)
+    parts = ["a", "The", "É", "é", "ß", "ª", "µ", "İ", "Σ", "中", "1", "²", "'s", "'", ".", ",", "#", "$", "|", "<", ">", "&", "_",
+             "<|endoftext|>", "<|ENDOFTEXT|>", " ", " ", " ", "  ", "\n", "\n", "\t", "\x1c", "\x85", "\xa0", "\u3000", "\u0301"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(15))) for _ in range(5000)]
+    encoder = tokens.TextEncoder(tokens.tokenizer_definition(name))
+    for i in range(0, len(texts), 500):
+        assert encoder.encode(texts[i:i + 500]) == encoded(name, texts[i:i + 500])
+
+
 def test_token_files_round_trip(spark, docs, scratch):
     token_files.write_token_files(docs, tokens.tokenizer_definition("byte_bpe_50k.json"), f"{scratch}/ids")
     found = by_id(token_files.read_token_files(spark, f"{scratch}/ids").collect())
