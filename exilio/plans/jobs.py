@@ -133,6 +133,9 @@ KPI_INPUTS: dict[str, tuple[str, ...]] = {
                                   "resettlement_needs", "resettlement_submissions"),
 }
 
+#: Session setting with the JDBC URL that KPI tables are published to.
+DATABASE_SETTING = "spark.exilio.database.url"
+
 _KPI_FUNCTIONS: dict[str, Callable[..., DataFrame]] = {
     "asylum_requests_kpi": kpi.asylum_requests_kpi,
     "asylum_decisions_kpi": kpi.asylum_decisions_kpi,
@@ -166,6 +169,23 @@ def serving_url(root: str) -> str:
     return jdbc.derby_url(f"{root}/serving")
 
 
+def database_url(spark: SparkSession) -> str:
+    """Where KPI tables are published: the session's ``spark.exilio.database.url``.
+
+    A session in one process may do without: it gets an embedded database in the
+    shared folder. Executors in other processes cannot open one, so a cluster
+    session without the setting is an error.
+    """
+    url = spark.conf.get(DATABASE_SETTING, None)
+    if url:
+        return url
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError(f"{DATABASE_SETTING} is not set; point it at the database for KPI tables")
+    # an embedded database belongs to one process, so each application has its own
+    return serving_url(f"{lake.shared_folder(spark)}/exilio/{spark.sparkContext.applicationId}")
+
+
 def refresh_gold(spark: SparkSession, silver: Mapping[str, DataFrame], gold_root: str,
                  names: Sequence[str] = kpi.KPI_NAMES, publish_url: str | None = None) -> dict[str, DataFrame]:
     """Recompute KPI tables from silver into ``gold_root``, the dashboard last from the six as written.
@@ -193,18 +213,15 @@ def kpi_job(spark: SparkSession, folder: str, name: str, stamp: str | int = DEFA
     """Compute one KPI table from landed extracts, write it whole and publish it.
 
     The silver inputs are standardised in the same plan; the dashboard first
-    writes the six tables it reads. Publishing goes to ``publish_url``, or to
-    the session's embedded serving database in the shared folder when none is
-    given (one per Spark application), where each run replaces the table's
+    writes the six tables it reads. Publishing goes to ``publish_url``, by
+    default that of :func:`database_url`, where each run replaces the table's
     rows.
     """
+    url = publish_url or database_url(spark)
     root = root or lake.new_run_folder(spark, name)
     tables = sorted({t for n in KPI_INPUTS for t in KPI_INPUTS[n]}) if name == "dashboard_summary_kpi" \
         else KPI_INPUTS[name]
     silver = {t: landed_silver(spark, folder, t, stamp) for t in tables}
-    # an embedded database belongs to one process, so each application has its own
-    url = publish_url or serving_url(
-        f"{lake.shared_folder(spark)}/exilio/{spark.sparkContext.applicationId}")
     return refresh_gold(spark, silver, f"{root}/gold", names=(name,), publish_url=url)[name]
 
 
