@@ -4,8 +4,10 @@ Every paragraph earns points for its length and commas and passes them on to
 its parent, and smaller shares to the ancestors above. A container's points are
 discounted by the share of its text that is in links. The best container is
 kept together with those of its siblings that also hold running text. Elements
-that never belong to an article (navigation, forms, scripts, adverts, reader
-comments and the like) are left out before scoring.
+that never belong to an article (navigation, forms, scripts and the like) are
+left out before scoring, and so are those that a class, id or role names as an
+advert, reader comments or another part beside the article, unless the article
+itself is in them.
 """
 
 from __future__ import annotations
@@ -30,6 +32,11 @@ _BESIDE = frozenset("""ad ads advert advertisement adverts advertising banner br
 comment comments consent cookie cookies disclaimer disqus footer masthead menu modal nav navbar navigation newsletter
 notice notices pager pagination popup promo promoted promotion recommended related replies respond share sharing sidebar
 social sponsor sponsored subscribe subscription toolbar widget""".split())
+#: Those of them whose text can be longer than the article.
+_FOREIGN = frozenset("""ad ads advert advertisement adverts advertising comment comments disqus promo promoted promotion
+recommended related replies respond sponsor sponsored""".split())
+#: Words that make a name tell what is around or allowed, as in has-sidebar and comments-open.
+_STATES = frozenset("closed disabled enabled has no open with without".split())
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style)\b[^>]*>.*?(?:</(?P=raw)[^>]*>|\Z)|<[!?][^>]*>"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S | re.I)
@@ -42,32 +49,42 @@ class _Node:
     parent: int
     skipped: bool
     linked: bool
+    beside: int = 0
     points: float = 0.0
     size: int = 0
     link_size: int = 0
 
 
-def _beside(attributes: str) -> bool:
-    return any(word in _BESIDE for found in _MARKS.findall(attributes)
-               for word in re.split(r"[^a-z0-9]+", "".join(found).lower()))
+def _beside(attributes: str) -> int:
+    """Do the names of an element set it beside the article? 2 if its text can be the longer one, else 1; 0 if not."""
+    found = 0
+    for marks in _MARKS.findall(attributes):
+        for name in "".join(marks).lower().split():
+            words = set(re.split(r"[^a-z0-9]+", name))
+            if words & _BESIDE and not words & _STATES:
+                found = max(found, 2 if words & _FOREIGN else 1)
+    return found
 
 
-def _read(page: str) -> tuple[list[_Node], list[tuple[int, str]]]:
-    """The tree and the text blocks in page order, each with the element it is in."""
+def _read(page: str) -> tuple[list[_Node], list[tuple[int, str, int]]]:
+    """The tree and the text blocks in page order, each with the element it is in and its characters in links."""
     nodes, blocks = [_Node("body", -1, False, False)], []
-    at, block, held, place = 0, 0, [], 0
+    at, block, held, place, linked = 0, 0, [], 0, 0
 
     def flush() -> None:
+        nonlocal linked
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            blocks.append((block, text))
+            blocks.append((block, text, linked))
+        linked = 0
 
     def add(text: str) -> None:
+        nonlocal linked
         if text and not nodes[at].skipped:
             held.append(text)
             if nodes[at].linked:
-                nodes[block].link_size += len(text.strip())
+                linked += len(text.strip())
 
     for token in _TOKEN.finditer(page):
         add(page[place:token.start()])
@@ -94,8 +111,8 @@ def _read(page: str) -> tuple[list[_Node], list[tuple[int, str]]]:
                 if nodes[open_one].tag == "p" or tag in ("li", "td", "th", "tr", "dt", "dd") and nodes[open_one].tag == tag:
                     at = nodes[open_one].parent
             inside = nodes[at]
-            nodes.append(_Node(tag, at, inside.skipped or tag in _SKIPPED or _beside(token["more"]),
-                               inside.linked or tag == "a"))
+            nodes.append(_Node(tag, at, inside.skipped or tag in _SKIPPED, inside.linked or tag == "a",
+                               _beside(token["more"])))
             at = len(nodes) - 1
         block = at
         while block > 0 and nodes[block].tag not in _BLOCKS:
@@ -105,9 +122,47 @@ def _read(page: str) -> tuple[list[_Node], list[tuple[int, str]]]:
     return nodes, blocks
 
 
-def _containers(nodes: list[_Node], blocks: list[tuple[int, str]]) -> set[int]:
+def _without_beside(nodes: list[_Node], blocks: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
+    """The blocks outside the elements whose names set them beside the article.
+
+    A name can mislead, so an element stays if it holds ``main``, the only
+    ``article``, or most of the running text of a page without another article.
+    """
+    named = [i for i, node in enumerate(nodes) if node.beside and not node.skipped]
+    if not named:
+        return blocks
+    last, running = list(range(len(nodes))), [0] * len(nodes)
+    for at, text, linked in blocks:
+        running[at] += max(len(text) - linked, 0)
+    for i in range(len(nodes) - 1, 0, -1):
+        up = nodes[i].parent
+        last[up] = max(last[up], last[i])
+        running[up] += running[i]
+    # for each article, how many elements around it may still be left out
+    articles = {i: 0 for i, node in enumerate(nodes) if node.tag in ("article", "main") and not node.skipped}
+    for i in named:
+        for j in articles:
+            articles[j] += i <= j <= last[i]
+    dropped = [False] * len(nodes)
+    for i in sorted(named, key=lambda i: (-running[i], i)):
+        if dropped[i]:
+            continue
+        inside = [j for j in articles if i <= j <= last[i]]
+        other = any(not around and not j <= i <= last[j] for j, around in articles.items())
+        most = 2 * running[i] > running[0]
+        if (any(nodes[j].tag == "main" for j in inside) or inside and not other
+                or nodes[i].beside == 1 and (nodes[i].tag == "article" or most and (inside or not other))):
+            for j in inside:
+                articles[j] -= 1
+        else:
+            dropped[i:last[i] + 1] = [True] * (last[i] + 1 - i)
+    left = [block for block in blocks if not dropped[block[0]]]
+    return left if articles or any(len(text) > linked for _, text, linked in left) else blocks
+
+
+def _containers(nodes: list[_Node], blocks: list[tuple[int, str, int]]) -> set[int]:
     """The best container and the siblings kept with it."""
-    for at, text in blocks:
+    for at, text, linked in blocks:
         if nodes[at].tag not in _HEADINGS:
             points, share = 1 + text.count(",") + min(len(text) / 100, 3), 1.0
             up = nodes[at].parent if nodes[at].tag in ("p", "li", "td", "pre", "blockquote", "dd") else at
@@ -115,6 +170,7 @@ def _containers(nodes: list[_Node], blocks: list[tuple[int, str]]) -> set[int]:
                 nodes[up].points += points * share
                 up, share = nodes[up].parent, share / 2
         nodes[at].size += len(text)
+        nodes[at].link_size += linked
     for node in reversed(nodes):
         if node.parent >= 0:
             nodes[node.parent].size += node.size
@@ -143,13 +199,14 @@ def _containers(nodes: list[_Node], blocks: list[tuple[int, str]]) -> set[int]:
 def main_text(page: str | None) -> str:
     """The article of one page: blocks in page order, one a line; empty if there is none."""
     nodes, blocks = _read(page or "")
+    blocks = _without_beside(nodes, blocks)
     if not blocks:
         return ""
     kept = _containers(nodes, blocks)
     inside = [0 in kept] + [False] * (len(nodes) - 1)
     for i, node in enumerate(nodes[1:], 1):
         inside[i] = i in kept or inside[node.parent]
-    return "\n".join(text for at, text in blocks if inside[at])
+    return "\n".join(text for at, text, _ in blocks if inside[at])
 
 
 def main_text_column(page: Column) -> Column:

@@ -118,6 +118,23 @@ def test_article_text():
     assert [html_text.main_text(x) for x in (None, "", "<", "<p", "</p></div>")] == ["", "", "<", "<p", ""]
 
 
+LINES = [prose(i, 40) for i in range(5)]
+TEXT = "".join(f"<p>{line}</p>" for line in LINES)
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="layout has-sidebar"><div>{}</div><div class="sidebar"><p>Buy, buy</p></div></div>',
+    '<div class="layout--sidebar-right"><article>{}</article><div id="comments"><article class="comment">I, too</article></div></div>',
+    '<main class="no-sidebar">{}</main><div class="sidebar"><article><p>Read, this, too</p></article></div>',
+    '<article class="post comments-open">{}</article><ol class="comment-list"><li><p>' + "I, too, think so. " * 200 + "</ol>",
+    '<article class="post category-social">{}</article><div class="cookie-notice"><p>Cookies, cookies</p></div>',
+    '<div class="page widget">{}</div><div class="ad"><p>Buy, buy</p></div>',
+    '<div class="post tag-related">{}</div>'])
+def test_class_names_do_not_remove_the_article(page):
+    """Made-up pages whose wrappers are named after parts that lie beside the article."""
+    assert html_text.main_text(page.replace("{}", TEXT)).split("\n") == LINES
+
+
 def encoded(name, texts, end=()):
     tokenizer = tokens.TextEncoder(tokens.tokenizer_definition(name)).tokenizer
     return [np.array([*x.ids, *end], "<u4").tobytes() for x in tokenizer.encode_batch(
