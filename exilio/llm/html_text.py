@@ -3,7 +3,10 @@
 Every paragraph earns points for its length and commas and passes them on to
 its parent, and smaller shares to the ancestors above. A container's points are
 discounted by the share of its text that is in links. The best container is
-kept together with those of its siblings that also hold running text. Elements
+kept together with those of its siblings that also hold running text. Without
+an ``article`` or ``main`` element, an article may be split over several
+containers: all text around the best one belongs to it, however short, up to
+the next block of links. Elements
 that never belong to an article (navigation, forms, scripts and the like) are
 left out before scoring, and so are those that a class, id or role names as an
 advert, reader comments or another part beside the article, unless the article
@@ -50,6 +53,8 @@ class _Node:
     skipped: bool
     linked: bool
     beside: int = 0
+    #: Within a line, in an element whose name sets it beside the article.
+    muted: bool = False
     points: float = 0.0
     size: int = 0
     link_size: int = 0
@@ -81,7 +86,7 @@ def _read(page: str) -> tuple[list[_Node], list[tuple[int, str, int]]]:
 
     def add(text: str) -> None:
         nonlocal linked
-        if text and not nodes[at].skipped:
+        if text and not nodes[at].skipped and not nodes[at].muted:
             held.append(text)
             if nodes[at].linked:
                 linked += len(text.strip())
@@ -111,8 +116,9 @@ def _read(page: str) -> tuple[list[_Node], list[tuple[int, str, int]]]:
                 if nodes[open_one].tag == "p" or tag in ("li", "td", "th", "tr", "dt", "dd") and nodes[open_one].tag == tag:
                     at = nodes[open_one].parent
             inside = nodes[at]
-            nodes.append(_Node(tag, at, inside.skipped or tag in _SKIPPED, inside.linked or tag == "a",
-                               _beside(token["more"])))
+            beside = _beside(token["more"])
+            nodes.append(_Node(tag, at, inside.skipped or tag in _SKIPPED, inside.linked or tag == "a", beside,
+                               tag not in _BLOCKS and (inside.muted or beside > 0)))
             at = len(nodes) - 1
         block = at
         while block > 0 and nodes[block].tag not in _BLOCKS:
@@ -160,8 +166,46 @@ def _without_beside(nodes: list[_Node], blocks: list[tuple[int, str, int]]) -> l
     return left if articles or any(len(text) > linked for _, text, linked in left) else blocks
 
 
-def _containers(nodes: list[_Node], blocks: list[tuple[int, str, int]]) -> set[int]:
-    """The best container and the siblings kept with it."""
+def _around(nodes: list[_Node], blocks: list[tuple[int, str, int]], best: int, kept: set[int]) -> set[int]:
+    """Add to ``kept`` what else belongs to an article without an element of its own, from its best container outwards.
+
+    At each level, kept elements and paragraphs are joined with the running
+    text between and next to them. If that is all the text of the element
+    around them, the article may go on beside that element too. Returns the
+    blocks that belong to it but lie directly in an element that does not.
+    """
+    # what lies directly in each element, in page order: text, size, characters in links, and the child or -1
+    parts: dict[int, list[tuple[int, int, int, int]]] = {}
+    start = [len(blocks)] * len(nodes)
+    for i, (at, text, linked) in enumerate(blocks):
+        parts.setdefault(at, []).append((i, len(text), linked, -1))
+        start[at] = min(start[at], i)
+    for i in range(len(nodes) - 1, 0, -1):
+        if nodes[i].size:
+            parts.setdefault(nodes[i].parent, []).append((start[i], nodes[i].size, nodes[i].link_size, i))
+            start[nodes[i].parent] = min(start[nodes[i].parent], start[i])
+    loose: set[int] = set()
+    while best > 0:
+        beside = sorted(parts[nodes[best].parent])
+        running = [2 * linked < size for _, size, linked, _ in beside]
+        sure = [child in kept or runs and child > 0 and nodes[child].tag == "p"
+                for (*_, child), runs in zip(beside, running, strict=True)]
+        first, last = sure.index(True), len(sure) - 1 - sure[::-1].index(True)
+        while first > 0 and running[first - 1]:
+            first -= 1
+        while last < len(sure) - 1 and running[last + 1]:
+            last += 1
+        belongs = [first <= n <= last and (running[n] or sure[n]) for n in range(len(sure))]
+        kept |= {child for (*_, child), yes in zip(beside, belongs, strict=True) if yes and child > 0}
+        loose |= {i for (i, *_, child), yes in zip(beside, belongs, strict=True) if yes and child < 0}
+        best = nodes[best].parent if all(belongs) else 0
+        if best:
+            kept.add(best)
+    return loose
+
+
+def _article(nodes: list[_Node], blocks: list[tuple[int, str, int]]) -> list[bool]:
+    """Which blocks are in the best container or in what is kept with it."""
     for at, text, linked in blocks:
         if nodes[at].tag not in _HEADINGS:
             points, share = 1 + text.count(",") + min(len(text) / 100, 3), 1.0
@@ -178,14 +222,14 @@ def _containers(nodes: list[_Node], blocks: list[tuple[int, str, int]]) -> set[i
     for node in nodes:
         node.points *= 1 - min(1.0, node.link_size / max(node.size, 1))
     best = max(range(len(nodes)), key=lambda i: (nodes[i].points, -i))
-    up = best
+    up, marked = best, False
     while up > 0:
         if nodes[up].tag in ("article", "main"):
-            best = up
+            best, marked = up, True
             break
         up = nodes[up].parent
     if best == 0:
-        return {0}
+        return [True] * len(blocks)
     kept = {best}
     for i, node in enumerate(nodes):
         if node.parent == nodes[best].parent and i != best and node.size:
@@ -193,7 +237,11 @@ def _containers(nodes: list[_Node], blocks: list[tuple[int, str, int]]) -> set[i
             if (node.points >= max(5.0, 0.2 * nodes[best].points) or node.tag in _HEADINGS
                     or node.tag == "p" and links < 0.25 and node.size > 80):
                 kept.add(i)
-    return kept
+    loose = set() if marked else _around(nodes, blocks, best, kept)
+    inside = [False] * len(nodes)
+    for i, node in enumerate(nodes[1:], 1):
+        inside[i] = i in kept or inside[node.parent]
+    return [inside[at] or i in loose for i, (at, _, _) in enumerate(blocks)]
 
 
 def main_text(page: str | None) -> str:
@@ -202,11 +250,7 @@ def main_text(page: str | None) -> str:
     blocks = _without_beside(nodes, blocks)
     if not blocks:
         return ""
-    kept = _containers(nodes, blocks)
-    inside = [0 in kept] + [False] * (len(nodes) - 1)
-    for i, node in enumerate(nodes[1:], 1):
-        inside[i] = i in kept or inside[node.parent]
-    return "\n".join(text for at, text, _ in blocks if inside[at])
+    return "\n".join(text for (_, text, _), kept in zip(blocks, _article(nodes, blocks), strict=True) if kept)
 
 
 def main_text_column(page: Column) -> Column:

@@ -115,6 +115,7 @@ def test_article_text():
     assert html_text.main_text(page) == "Head & line\nFirst, with bold words and a break.\nSecond <b> one."
     plain = "<div id=top><ul>" + "<li><a href=y>Link text</a>" * 9 + "</ul></div><div><p>" + "Words, more words. " * 9 + "</div>"
     assert html_text.main_text(plain) == ("Words, more words. " * 9).strip()
+    assert html_text.main_text("<p>One, <span class=share-count>12</span>two") == "One, two"
     assert [html_text.main_text(x) for x in (None, "", "<", "<p", "</p></div>")] == ["", "", "<", "<p", ""]
 
 
@@ -135,6 +136,17 @@ def test_class_names_do_not_remove_the_article(page):
     assert html_text.main_text(page.replace("{}", TEXT)).split("\n") == LINES
 
 
+@pytest.mark.parametrize("page", [
+    "<div><h1>Head</h1></div><div><p>Lede, short.</p></div><div>{}</div><div><ul><li>One<li>Two</ul></div><p>The end.</p>",
+    "<div><div>Head</div><div><div>Lede, short.</div><div>{}</div></div></div><div>One</div><div>Two</div>The end.",
+    "Head<div>Lede, short.</div><div>{}</div><ul><li>One<li>Two</ul><ul><li><a href=x>More</a></ul><p>The end.</p>"])
+def test_article_split_over_plain_containers(page):
+    """Made-up pages without an article element; short parts lie beside the long one, lists of links around them."""
+    menu = "<ul>" + "<li><a href=y>Link text</a>" * 9 + "</ul>"
+    found = html_text.main_text(f"<div>{menu}</div>{page.replace('{}', TEXT)}<div>{menu}</div><div>Imprint</div>")
+    assert found.split("\n") == ["Head", "Lede, short.", *LINES, "One", "Two", "The end."]
+
+
 def encoded(name, texts, end=()):
     tokenizer = tokens.TextEncoder(tokens.tokenizer_definition(name)).tokenizer
     return [np.array([*x.ids, *end], "<u4").tobytes() for x in tokenizer.encode_batch(
