@@ -120,6 +120,14 @@ def standardise_country_population(spark: SparkSession, folder: str) -> DataFram
     return standardise_extract(spark, folder, "country_indicators")
 
 
+def standardise_nowcasting(spark: SparkSession, folder: str) -> DataFrame:
+    return standardise_extract(spark, folder, "nowcasting")
+
+
+def standardise_palestine_refugees(spark: SparkSession, folder: str) -> DataFrame:
+    return standardise_extract(spark, folder, "palestine_refugees")
+
+
 # --- gold -----------------------------------------------------------------
 
 #: Silver inputs of each KPI table, by landed table name, in argument order.

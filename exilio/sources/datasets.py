@@ -114,22 +114,22 @@ DATASETS: tuple[Dataset, ...] = (
                   + ", ".join(f"yr{y}:long" for y in range(2015, 2025))),
             ("country_code",), key_name="country_code", exclude_member="",
             tags=("wide_population",)),
-    # Two extracts without a landed table in every deployment: monthly nowcasts
-    # and refugees under a separate mandate. They standardise like the others.
-    Dataset("UNHCR", "nowcasting", None,
+    # Two extracts that not every deployment lands: monthly nowcasts and refugees
+    # under a separate mandate. They standardise like the others.
+    Dataset("UNHCR", "nowcasting", "nowcasting",
             _cols(f"year:int, month, {ASYLUM}, {ORIGIN}, {ASYLUM_ISO}, {ORIGIN_ISO},"
                   " refugees:long, asylum_seekers:long, source"),
-            ("year", ASYLUM_ISO, ORIGIN_ISO)),
-    Dataset("UNHCR", "palestinerefugees", None,
+            ("year", ASYLUM_ISO, ORIGIN_ISO), tags=("optional",)),
+    Dataset("UNHCR", "palestinerefugees", "palestine_refugees",
             _cols(f"{_FLOW}, population_type, "
                   + ", ".join(f"{sex}_{band}:long" for sex in ("female", "male")
                               for band in ("0_4", "5_11", "12_17", "18_59", "60+", "total"))
                   + ", total:long"),
-            ("year", ASYLUM_ISO, ORIGIN_ISO, "population_type")),
+            ("year", ASYLUM_ISO, ORIGIN_ISO, "population_type"), tags=("optional",)),
 )
 
-#: The twelve datasets that arrive as landed tables, in landing order.
-LANDED: tuple[Dataset, ...] = tuple(d for d in DATASETS if d.table is not None)
+#: The twelve datasets that always arrive as landed tables, in landing order.
+LANDED: tuple[Dataset, ...] = tuple(d for d in DATASETS if d.table is not None and "optional" not in d.tags)
 
 
 def by_entity(entity: str) -> Dataset:
