@@ -15,7 +15,11 @@ from exilio.sources.lake import new_run_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without an identifiable language."""
+    """Drop documents without an identifiable language: those whose text is null or has no letter.
+
+    Every other document is in one of the labelled languages as far as the
+    model can tell, so no score is too low; without labels all of them stay.
+    """
     return language.identified(docs, language.language_model(docs))
 
 

@@ -136,6 +136,13 @@ def language_column(text: Column, model: LanguageModel) -> Column:
 
 
 def identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.0) -> DataFrame:
-    """The rows of ``docs`` whose text has an identifiable language, with unchanged columns."""
+    """The rows of ``docs`` whose text has an identifiable language, with unchanged columns.
+
+    These are the texts with a letter, less those whose likeliest language
+    scores below ``min_score``. A model that has learned no language scores
+    nothing, so it rejects no text with a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_column(docs["text"], model)
     return docs.where((found["lang"] != UNKNOWN) & (found["score"] >= min_score))

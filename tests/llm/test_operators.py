@@ -270,6 +270,8 @@ def test_languages_of_unseen_texts(spark, docs):
     assert language.identified(docs, model).columns == docs.columns
     empty = language.language_model(docs.where("false"))
     assert {r[0].lang for r in docs.select(language.language_column(docs["text"], empty)).collect()} == {"und"}
+    with_letters = sum(any(map(str.isalpha, r[1] or "")) for r in odd_rows())
+    assert language.identified(docs, empty).count() == language.identified(docs, model).count() == with_letters
 
 
 def test_toxic_words_are_found_in_long_texts(spark, docs):
