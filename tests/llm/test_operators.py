@@ -10,8 +10,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from exilio.llm import (fingerprints, html_text, language, links, packing, quality_rules, simhash, substring_dedup,
-                        token_files, tokens, toxicity, word_table)
+from exilio.llm import (fingerprints, html_text, language, links, packing, quality_rules, samples, simhash,
+                        substring_dedup, token_files, tokens, toxicity, word_table)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYLLABLES = {"aa": "ka mo ti ru se".split(), "bb": "schl opf ung eit brz".split()}
@@ -261,6 +261,14 @@ def test_rule_order_does_not_change_verdicts(docs):
     assert any(r.kept for r in one.collect())
 
 
+def test_sample_has_every_label_however_often_a_text_is_repeated(spark):
+    """Made-up rows: one text has most of them, and each rare text is only there once."""
+    texts = sorted((prose(i, 5) for i in range(40)), key=lambda t: xxhash.xxh64_intdigest(t.encode(), 42) % (1 << 30))
+    rows = [(texts[0], "often")] * 500 + [(t, "rare") for t in texts[1:]]
+    sample = samples.labelled_sample(spark.createDataFrame(rows, "text string, lang string"), "lang", 40, 1000)
+    assert sorted(map(tuple, sample.values)) == sorted(set(rows))
+
+
 def test_languages_of_unseen_texts(spark, docs):
     texts = [(i, prose(i, 40, x), x) for i in range(60) for x in SYLLABLES]
     model = language.language_model(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
