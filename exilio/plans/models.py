@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exilio.plans.jobs import DEFAULT_STAMP
 from exilio.sources.datasets import ASYLUM_ISO, ORIGIN_ISO, by_table
 from exilio.sources.lake import materialize, new_run_folder
 from exilio.sources.landed import read_landed_table
@@ -142,8 +143,14 @@ def recognition_outcome_model(decisions: DataFrame, holdout_years: int = 1,
         (F.col("year") > cutoff).alias("held_out"))
 
 
-def run_applications_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return applications_forecast(read_landed_table(spark, folder, by_table("asylum_applications")))
+def run_applications_forecast(spark: SparkSession, folder: str, stamp: str | int = DEFAULT_STAMP) -> DataFrame:
+    """Forecast the year before the intake ``stamp``'s, from all years before it.
+
+    Countries report a year's applications well into the next one, so at intake
+    the year before counts as unfinished, and every earlier one as complete.
+    """
+    return applications_forecast(read_landed_table(spark, folder, by_table("asylum_applications")),
+                                 int(str(stamp)[:4]) - 1)
 
 
 def run_displaced_population_nowcast(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,6 +36,13 @@ def test_forecast_keeps_years_after_a_dip(spark):
     assert (got.years_used, got.first_year, got.last_year, got.forecast_year) == (6, 2018, 2023, 2024)
 
 
+def test_forecast_uses_a_complete_last_year(spark, scratch):
+    rows = [dict(year=y, country_of_asylum_iso="AAA", applied=n) for y, n in ((2022, 10), (2023, 20), (2024, 30))]
+    frame(spark, "asylum_applications", rows).write.parquet(f"{scratch}/asylum_applications.parquet")
+    [got] = models.run_applications_forecast(spark, scratch, "2026011509").collect()
+    assert (got.last_year, got.last_applied, got.forecast_year, round(got.forecast, 6)) == (2024, 30, 2025, 40)
+
+
 def test_nowcast_covers_every_pair(spark):
     # made-up displaced totals, applications and decisions
     pair = {"country_of_asylum_iso": "AAA", "country_of_origin_iso": "BBB"}
