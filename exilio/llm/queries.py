@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exilio.llm import (fingerprints, html_text, language, packing, quality_rules, simhash, substring_dedup, token_files,
-                        tokens, toxicity, word_table)
+                        tokens, top_matches, toxicity, vectors, word_table)
 from exilio.sources.lake import new_run_folder
 
 
@@ -88,3 +88,9 @@ def encoding_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
     return word_table.encoded_and_decoded(_table(spark, folder, "documents"), tokens.tokenizer_definition(
         "word_bpe_49k.json")).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors most like each vector whose id is divisible by 20."""
+    every = vectors.integer_vectors(_table(spark, folder, "embeddings"), 64)
+    return top_matches.top_matches(every, every.where("vec_id % 20 = 0"), k=20)
