@@ -17,7 +17,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from exilio.functions.columns import stamp_to_int
@@ -127,10 +127,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Attach a row counter that fills in when an action consumes ``df``."""
+def observed(df: DataFrame, name: str, **others: Column) -> tuple[DataFrame, Observation]:
+    """Attach a row counter, and ``others`` by name, that fill in when an action consumes ``df``."""
     obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+    return df.observe(obs, F.count(F.lit(1)).alias("rows"), *[c.alias(n) for n, c in others.items()]), obs
 
 
 def observed_rows(obs: Observation, name: str | None = None) -> int:

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from exilio.sources.datasets import Dataset
 
@@ -58,16 +59,32 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], dataset: Dataset,
     :func:`spans_lines` finds such a field, so ordinary files are read in
     parallel splits.
     """
+    reader = _csv_reader(spark, paths, multiline).schema(dataset.schema)
+    return reader.csv(paths if isinstance(paths, str) else list(paths))
+
+
+def _csv_reader(spark: SparkSession, paths: str | Sequence[str], multiline: bool | None) -> DataFrameReader:
     if multiline is None:
         multiline = spans_lines(spark, paths)
-    return (spark.read.schema(dataset.schema)
+    return (spark.read
             .option("header", True)
             .option("enforceSchema", True)
             .option("multiLine", multiline)
             .option("quote", '"')
             .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .csv(paths if isinstance(paths, str) else list(paths)))
+            .option("mode", "PERMISSIVE"))
+
+
+def read_csv_with_text(spark: SparkSession, paths: str | Sequence[str], dataset: Dataset,
+                       multiline: bool | None = None) -> DataFrame:
+    """As :func:`read_csv`, with ``_text`` and ``_file``.
+
+    ``_text`` is the whole record as landed if any of its cells does not parse
+    as its type, else NULL; ``_file`` is where it comes from.
+    """
+    schema = StructType([*dataset.schema, StructField("_text", StringType())])
+    reader = _csv_reader(spark, paths, multiline).schema(schema).option("columnNameOfCorruptRecord", "_text")
+    return reader.csv(paths if isinstance(paths, str) else list(paths)).select("*", F.col("_metadata.file_path").alias("_file"))
 
 
 def list_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
@@ -114,7 +131,8 @@ def _zip_members(exclude: str):
                         if lower.endswith(".csv") and not (exclude and exclude.lower() in lower):
                             archives.append(path)
                             members.append(member)
-            yield pd.DataFrame({"archive": archives, "member": members})
+            if members:
+                yield pd.DataFrame({"archive": archives, "member": members})
     return run
 
 
