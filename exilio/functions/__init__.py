@@ -5,6 +5,7 @@ from exilio.functions.columns import (
     compact_key,
     first_known,
     gap,
+    month_number,
     per_100k,
     positive_ratio,
     ratio,
@@ -21,6 +22,7 @@ __all__ = [
     "compact_key",
     "first_known",
     "gap",
+    "month_number",
     "per_100k",
     "positive_ratio",
     "ratio",

@@ -101,3 +101,13 @@ def zero_if_null(c: ColumnOrName) -> Column:
 def relative_change(value: ColumnOrName, previous: ColumnOrName) -> Column:
     """(value − previous) / previous as a fraction; NULL when previous is 0 or either is NULL."""
     return F.try_divide((_col(value) - _col(previous)).cast("double"), _col(previous).cast("double"))
+
+
+MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November",
+          "December")
+
+
+def month_number(c: ColumnOrName) -> Column:
+    """1 to 12 for an English month name, exactly as written here; NULL for anything else."""
+    place = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), _col(c)).cast("int")
+    return F.when(place > 0, place)

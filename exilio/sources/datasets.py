@@ -114,8 +114,8 @@ DATASETS: tuple[Dataset, ...] = (
                   + ", ".join(f"yr{y}:long" for y in range(2015, 2025))),
             ("country_code",), key_name="country_code", exclude_member="",
             tags=("wide_population",)),
-    # Two extracts that not every deployment lands: monthly nowcasts and refugees
-    # under a separate mandate. They standardise like the others.
+    # Extracts that not every deployment lands: monthly nowcasts, refugees under a
+    # separate mandate and departures by month. They standardise like the others.
     Dataset("UNHCR", "nowcasting", "nowcasting",
             _cols(f"year:int, month, {ASYLUM}, {ORIGIN}, {ASYLUM_ISO}, {ORIGIN_ISO},"
                   " refugees:long, asylum_seekers:long, source"),
@@ -126,6 +126,10 @@ DATASETS: tuple[Dataset, ...] = (
                               for band in ("0_4", "5_11", "12_17", "18_59", "60+", "total"))
                   + ", total:long"),
             ("year", ASYLUM_ISO, ORIGIN_ISO, "population_type"), tags=("optional",)),
+    Dataset("UNHCR", "resettlementdeparturemonths", "resettlement_departure_months",
+            _cols(f"year:int, {ASYLUM}, {ORIGIN}, {RESETTLEMENT}, {ASYLUM_ISO}, {ORIGIN_ISO},"
+                  f" {RESETTLEMENT_ISO}, total:long, month"),
+            ("year", ASYLUM_ISO, ORIGIN_ISO, RESETTLEMENT_ISO, "month"), tags=("optional",)),
 )
 
 #: The twelve datasets that always arrive as landed tables, in landing order.
