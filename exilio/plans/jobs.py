@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from exilio.operators.standardize import standardise
 from exilio.plans import kpi
 from exilio.sources import jdbc, lake
-from exilio.sources.datasets import DEFAULT_POPULATION_YEARS, Dataset, by_entity, by_table
-from exilio.sources.landed import bind_by_position, read_landed_table
+from exilio.sources.datasets import DEFAULT_POPULATION_YEARS, Dataset, by_table
+from exilio.sources.landed import read_landed_table
 
 #: Intake stamp used when a job is not given one (yyyyMMddHH).
 DEFAULT_STAMP = "2026011509"
@@ -33,15 +33,19 @@ def run_concurrently(tasks: Mapping[str, Callable[[], object]], workers: int = 8
         return {name: f.result() for name, f in futures.items()}
 
 
+#: A cleaning step that a caller applies to a dataset's snapshot before it is standardised.
+Hook = Callable[[DataFrame], DataFrame]
+
+
 def landed_silver(spark: SparkSession, folder: str, table: str, stamp: str | int = DEFAULT_STAMP,
-                  population_years: Sequence[int] = DEFAULT_POPULATION_YEARS) -> DataFrame:
+                  population_years: Sequence[int] = DEFAULT_POPULATION_YEARS, hook: Hook | None = None) -> DataFrame:
     """Silver rows of a landed Parquet extract taken as one snapshot (not written)."""
     ds = by_table(table)
     snapshot = read_landed_table(spark, folder, ds)
     if len(str(stamp)) == 10 and str(stamp).isdigit():
         # a day (yyyy-MM-dd) is not an intake hour, so its rows carry no stamp
         snapshot = lake.stamp_rows(snapshot, stamp)
-    return standardise(snapshot, ds, stamp, population_years)
+    return standardise(snapshot, ds, stamp, population_years, hook)
 
 
 def write_silver(spark: SparkSession, silver: DataFrame, silver_root: str, dataset: Dataset) -> DataFrame:
@@ -51,25 +55,16 @@ def write_silver(spark: SparkSession, silver: DataFrame, silver_root: str, datas
 
 
 def standardise_extract(spark: SparkSession, folder: str, table: str,
-                        stamp: str | int = DEFAULT_STAMP, root: str | None = None) -> DataFrame:
+                        stamp: str | int = DEFAULT_STAMP, root: str | None = None, hook: Hook | None = None) -> DataFrame:
     """Standardise one landed extract and replace its silver table; returns the stored table.
 
     ``root`` is the lake folder (silver goes to ``<root>/silver``); by default
-    a fresh folder under the shared checkpoint folder.
+    a fresh folder under the shared checkpoint folder. ``hook`` cleans the
+    extract first.
     """
     ds = by_table(table)
     root = root or lake.new_run_folder(spark, f"silver-{ds.entity}")
-    return write_silver(spark, landed_silver(spark, folder, table, stamp), f"{root}/silver", ds)
-
-
-def standardise_frame(spark: SparkSession, snapshot: DataFrame, entity: str,
-                      stamp: str | int = DEFAULT_STAMP, root: str | None = None) -> DataFrame:
-    """Standardise an extract already loaded as a DataFrame (bound by position) and
-    replace its silver table; returns the stored table."""
-    ds = by_entity(entity)
-    root = root or lake.new_run_folder(spark, f"silver-{ds.entity}")
-    stamped = lake.stamp_rows(bind_by_position(snapshot, ds), stamp)
-    return write_silver(spark, standardise(stamped, ds, stamp), f"{root}/silver", ds)
+    return write_silver(spark, landed_silver(spark, folder, table, stamp, hook=hook), f"{root}/silver", ds)
 
 
 def standardise_asylum_applications(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,6 +211,26 @@ def refresh_gold(spark: SparkSession, silver: Mapping[str, DataFrame], gold_root
     return out
 
 
+def release_gold(spark: SparkSession, silver: Mapping[str, DataFrame], gold_root: str,
+                 publish_url: str | None = None) -> dict[str, DataFrame]:
+    """Recompute all seven KPI tables and show them to readers together.
+
+    Until the last one is written, :func:`read_released` returns the tables of
+    the release before, so readers never see a mixture, and a run that fails
+    leaves nothing to clean up.
+    """
+    release = lake.new_version(gold_root)
+    written = refresh_gold(spark, silver, release, publish_url=publish_url)
+    lake.make_current(spark, gold_root, release)
+    return written
+
+
+def read_released(spark: SparkSession, gold_root: str) -> dict[str, DataFrame]:
+    """All KPI tables of the last complete release, by name."""
+    release = lake.current_version(spark, gold_root)
+    return {name: lake.read_table(spark, lake.gold_path(release, name)) for name in kpi.KPI_NAMES}
+
+
 def kpi_job(spark: SparkSession, folder: str, name: str, stamp: str | int = DEFAULT_STAMP,
             root: str | None = None, publish_url: str | None = None) -> DataFrame:
     """Compute one KPI table from landed extracts, write it whole and publish it.

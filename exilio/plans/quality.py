@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from exilio.functions.columns import slot_key
 from exilio.functions.names import snake_case
+from exilio.plans.countries import code_name_pairs
 from exilio.sources.datasets import (
     ASYLUM_ISO,
     LANDED,
@@ -65,22 +66,9 @@ def silver_key_repeats(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([key_repeats(name, df, by_table(name)) for name, df in tables.items()])
 
 
-def _code_name_pairs(tables: dict[str, DataFrame]) -> DataFrame:
-    pairs = []
-    for df in tables.values():
-        for role in ("asylum", "origin", "resettlement"):
-            code, name = f"country_of_{role}_iso", f"country_of_{role}"
-            if code in df.columns and name in df.columns:
-                pairs.append(df.select(F.col(code).alias("code"), F.col(name).alias("name")))
-        if "country_code" in df.columns and "country_name" in df.columns:
-            pairs.append(df.select(F.col("country_code").alias("code"),
-                                   F.col("country_name").alias("name")))
-    return _union(pairs).where(F.col("code").isNotNull() & F.col("name").isNotNull())
-
-
 def country_name_conflicts(tables: dict[str, DataFrame]) -> DataFrame:
     """Codes seen under two or more exact spellings, with the spellings sorted."""
-    distinct = _code_name_pairs(tables).distinct()
+    distinct = code_name_pairs(tables).where("code IS NOT NULL AND name IS NOT NULL")
     g = distinct.groupBy(F.col("code").alias("country_iso")).agg(
         F.array_sort(F.collect_list("name")).alias("names"))
     g = g.withColumn("name_count", F.size("names").cast("int"))

@@ -31,7 +31,6 @@ class Dataset:
     columns: tuple[tuple[str, str], ...]
     key_parts: tuple[str, ...] = ()
     key_name: str | None = None
-    exclude_member: str = "footnotes"
     tags: tuple[str, ...] = field(default_factory=tuple)
 
     @property
@@ -112,7 +111,7 @@ DATASETS: tuple[Dataset, ...] = (
     Dataset("WorldBank", "worlddevelopmentindicators", "country_indicators",
             _cols("series_name, series_code, country_name, country_code, yr1990:long, yr2000:long, "
                   + ", ".join(f"yr{y}:long" for y in range(2015, 2025))),
-            ("country_code",), key_name="country_code", exclude_member="",
+            ("country_code",), key_name="country_code",
             tags=("wide_population",)),
     # Extracts that not every deployment lands: monthly nowcasts, refugees under a
     # separate mandate and departures by month. They standardise like the others.
@@ -129,12 +128,15 @@ DATASETS: tuple[Dataset, ...] = (
     Dataset("UNHCR", "resettlementdeparturemonths", "resettlement_departure_months",
             _cols(f"year:int, {ASYLUM}, {ORIGIN}, {RESETTLEMENT}, {ASYLUM_ISO}, {ORIGIN_ISO},"
                   f" {RESETTLEMENT_ISO}, total:long, month"),
-            ("year", ASYLUM_ISO, ORIGIN_ISO, RESETTLEMENT_ISO, "month"), tags=("optional",)),
+            ("year", ASYLUM_ISO, ORIGIN_ISO, RESETTLEMENT_ISO, "month"), tags=("optional", "detail")),
 )
 
 #: The twelve datasets that always arrive as landed tables, in landing order.
 LANDED: tuple[Dataset, ...] = tuple(d for d in DATASETS if d.table is not None and "optional" not in d.tags)
 
+#: Every dataset that is no closer view of another one.
+EXTRACTS: tuple[Dataset, ...] = tuple(d for d in DATASETS if "detail" not in d.tags)
+
 
 def by_entity(entity: str) -> Dataset:
     for d in DATASETS:

@@ -1,11 +1,14 @@
 """Bronze, silver and gold storage on Parquet.
 
 * Bronze: append-only snapshot history per dataset, one ``intakeDate``
-  partition per intake stamp. A rerun of a stamp replaces only that partition
-  (dynamic partition overwrite), so replays never double rows.
+  partition per intake stamp. A rerun of a stamp replaces only that partition's
+  folder, so replays never double rows.
 * Silver: one standardised snapshot per dataset, replaced whole.
 * Gold: one KPI table per name, replaced whole.
 
+Silver and gold tables are kept in versions: a table's folder has ``versions``,
+one folder each, and ``current``, a record of which one readers get.
+
 Row counts are observed during the write that consumes a table, so auditing
 costs no extra job.
 """
@@ -32,6 +35,10 @@ class SnapshotMissing(LookupError):
     """The requested intake stamp is not in a dataset's bronze history."""
 
 
+class TableMissing(LookupError):
+    """No complete version of a table has been stored."""
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job output.
 
@@ -118,13 +125,63 @@ def bronze_stamps(spark: SparkSession, path: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace a silver or gold table whole, unpartitioned."""
-    df.write.mode("overwrite").parquet(path)
+def new_version(root: str) -> str:
+    """A folder of its own for the next version of what ``root`` holds."""
+    return f"{root}/versions/{uuid.uuid4().hex}"
+
+
+def _versions(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.schema("number long, folder string").json(f"{root}/current")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+
+
+def make_current(spark: SparkSession, root: str, version: str) -> None:
+    """From now on readers of ``root`` get ``version``, which must be complete.
+
+    Adds one small file, which appears whole or not at all. Readers that have
+    begun keep the version they started with.
+    """
+    before = _versions(spark, root)
+    number = 1 if before is None else (before.agg(F.max("number")).first()[0] or 0) + 1
+    entry = spark.range(1).select(F.lit(number).alias("number"), F.lit(version.rsplit("/", 1)[-1]).alias("folder"))
+    entry.coalesce(1).write.mode("append").json(f"{root}/current")
+
+
+def current_version(spark: SparkSession, root: str) -> str:
+    """The folder of the version that is current; raises :class:`TableMissing` if none is complete."""
+    versions = _versions(spark, root)
+    latest = None if versions is None else versions.agg(F.max_by("folder", F.struct("number", "folder"))).first()[0]
+    if not latest:
+        raise TableMissing(f"nothing has been stored under {root}")
+    return f"{root}/versions/{latest}"
+
+
+def replace_table(df: DataFrame, path: str) -> str:
+    """Replace a silver or gold table whole, unpartitioned; returns the new version's folder.
+
+    The new version is written beside the old one and becomes current when it
+    is complete, so a write that fails halfway leaves the old table as it was.
+    ``df`` may read the table itself. Old versions stay until they are cleaned up.
+    """
+    version = new_version(path)
+    df.write.parquet(version)
+    make_current(df.sparkSession, path, version)
+    return version
+
+
+def remove_version(spark: SparkSession, version: str) -> None:
+    """Remove a version's folder. For versions that the same run has written and replaced."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(version)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The current version of a table written by :func:`replace_table`."""
+    return spark.read.parquet(current_version(spark, path))
 
 
 def observed(df: DataFrame, name: str, **others: Column) -> tuple[DataFrame, Observation]:

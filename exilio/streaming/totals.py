@@ -4,8 +4,8 @@ New Parquet files in a landing folder are read as a stream. A grouped
 aggregation keeps the running totals in Spark's checkpointed state store; no
 watermark is set, so a late row (an earlier year arriving after later ones)
 still counts in full. After every micro-batch the complete, current result is
-written to a Parquet sink, replacing the previous one, which makes a replayed
-batch harmless. A stopped query restarted on the same checkpoint resumes after
+written to a Parquet sink beside the previous one and takes its place once
+complete, so readers always find a whole result and a replayed batch is harmless. A stopped query restarted on the same checkpoint resumes after
 the last committed batch, so no row counts twice or never.
 
 State holds one row per group (countries x years x months), not per input row.
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from exilio.sources import lake
 from exilio.sources.datasets import ASYLUM_ISO, RESETTLEMENT_ISO, by_table
 
 
@@ -29,9 +30,17 @@ def running_totals(stream: DataFrame, keys: Sequence[str], sums: Sequence[str])
     return stream.groupBy(*keys).agg(*aggs, F.count(F.lit(1)).alias("rows"))
 
 
+#: Results of this many last batches stay, so that readers who have begun can finish.
+KEPT_RESULTS = 3
+
+
 def _replace_sink(sink: str):
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        written.append(lake.replace_table(batch, sink))
+        if len(written) > KEPT_RESULTS:
+            lake.remove_version(batch.sparkSession, written.pop(0))
     return write
 
 
@@ -72,4 +81,4 @@ def requests_by_month_stream(spark: SparkSession, source: str, checkpoint: str,
 
 def read_totals(spark: SparkSession, sink: str) -> DataFrame:
     """The latest complete result a totals query has written."""
-    return spark.read.parquet(sink)
+    return lake.read_table(spark, sink)
