@@ -331,29 +331,25 @@ def kpi_conservation_check(applications: DataFrame, decisions: DataFrame,
                            submissions: DataFrame, resettlement_kpi: DataFrame) -> DataFrame:
     """Source totals against KPI totals; ratios above 1 show where alignment repeats rows.
 
-    All twelve sums are one union and one grouped aggregate, NULL counted as 0.
+    Each table is read once and gives one row of sums (NULL counts as 0), however
+    many measures it has; only these rows are put together.
     """
-    checks = [
-        ("applied", applications, "applied", requests_kpi, "applied"),
-        ("dec_total", decisions, "dec_total", decisions_kpi, "dec_total"),
-        ("persons", requests, "persons", resettlement_kpi, "persons"),
-        ("departures", departures, "total", resettlement_kpi, "departures_total"),
-        ("needs", needs, "total", resettlement_kpi, "total_needs"),
-        ("submissions", submissions, "total", resettlement_kpi, "submissions_total"),
-    ]
-    sides = []
-    for measure, src, src_col, gold, gold_col in checks:
-        sides.append(src.select(F.lit(measure).alias("measure"),
-                                F.coalesce(F.col(src_col), F.lit(0)).cast("long").alias("source_total"),
-                                F.lit(0).cast("long").alias("kpi_total")))
-        sides.append(gold.select(F.lit(measure).alias("measure"),
-                                 F.lit(0).cast("long").alias("source_total"),
-                                 F.coalesce(F.col(gold_col), F.lit(0)).cast("long").alias("kpi_total")))
-    union = sides[0]
-    for df in sides[1:]:
-        union = union.unionByName(df)
-    g = union.groupBy("measure").agg(F.sum("source_total").alias("source_total"),
-                                     F.sum("kpi_total").alias("kpi_total"))
+    def sums(df: DataFrame, side: str, measures: Mapping[str, str]) -> DataFrame:
+        totals = df.agg(*[F.coalesce(F.sum(column), F.lit(0)).cast("long").alias(name) for name, column in measures.items()])
+        return totals.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("measure"), F.lit(side).alias("side"), F.col(name).alias("total")) for name in measures])))
+
+    parts = [sums(applications, "source", {"applied": "applied"}), sums(decisions, "source", {"dec_total": "dec_total"}),
+             sums(requests, "source", {"persons": "persons"}), sums(departures, "source", {"departures": "total"}),
+             sums(needs, "source", {"needs": "total"}), sums(submissions, "source", {"submissions": "total"}),
+             sums(requests_kpi, "kpi", {"applied": "applied"}), sums(decisions_kpi, "kpi", {"dec_total": "dec_total"}),
+             sums(resettlement_kpi, "kpi", {"persons": "persons", "departures": "departures_total", "needs": "total_needs",
+                                            "submissions": "submissions_total"})]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    g = union.groupBy("measure").agg(*[F.sum(F.when(F.col("side") == side, F.col("total"))).alias(f"{side}_total")
+                                       for side in ("source", "kpi")])
     return g.withColumn("ratio", ratio("kpi_total", "source_total"))
 
 
