@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -36,16 +36,35 @@ def read_landed_table(spark: SparkSession, folder: str, dataset: Dataset) -> Dat
     return bind_by_position(spark.read.parquet(f"{folder}/{dataset.table}.parquet"), dataset)
 
 
-def spans_lines(spark: SparkSession, paths: str | Sequence[str]) -> bool:
-    """Whether any quoted field in the files spans a line break.
-
-    Escaped quotes come in pairs, so a line with an odd number of quote
-    characters starts or ends a multi-line field. The check is a parallel
-    text scan that stops at the first such line.
-    """
+def _lines_in_quotes(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Lines that start or end a quoted field over several lines: escaped quotes come in pairs, so their quotes are odd."""
     lines = spark.read.text(paths if isinstance(paths, str) else list(paths))
     quotes = F.length("value") - F.length(F.regexp_replace("value", '"', ""))
-    return lines.where(quotes % 2 == 1).limit(1).count() > 0
+    return lines.where(quotes % 2 == 1)
+
+
+def spans_lines(spark: SparkSession, paths: str | Sequence[str]) -> bool:
+    """Whether any quoted field in the files spans a line break: a parallel text scan that stops at the first."""
+    return _lines_in_quotes(spark, paths).limit(1).count() > 0
+
+
+def _read_by_file(spark: SparkSession, paths: str | Sequence[str], multiline: bool | None, schema: StructType,
+                  **options: str) -> DataFrame:
+    """CSV files, each read whole or in splits: whole if ``multiline``, or by default if one of its fields spans lines."""
+    def read(files: str | Sequence[str], whole: bool) -> DataFrame:
+        return (spark.read.schema(schema).option("header", True).option("enforceSchema", True).option("multiLine", whole)
+                .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE").options(**options)
+                .csv(files if isinstance(files, str) else list(files)))
+
+    if multiline is not None:
+        return read(paths, multiline)
+    found = _lines_in_quotes(spark, paths).select(F.input_file_name()).distinct().collect()
+    if not found:
+        return read(paths, False)
+    whole = {unquote(row[0]) for row in found}
+    every = spark.read.text(paths if isinstance(paths, str) else list(paths)).inputFiles()
+    others = sorted({unquote(path) for path in every} - whole)
+    return read(sorted(whole), True).unionByName(read(others, False)) if others else read(sorted(whole), True)
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], dataset: Dataset,
@@ -54,25 +73,11 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], dataset: Dataset,
 
     The header is skipped and columns bind by position. A cell that does not
     parse as its type (``..``, ``12.0``, out of range) and an empty field are NULL.
-    A multi-line read keeps quoted line breaks inside one value but makes each
-    file a single split; by default (``multiline=None``) it is used only when
-    :func:`spans_lines` finds such a field, so ordinary files are read in
-    parallel splits.
+    A multi-line read keeps quoted line breaks inside one value but makes a file
+    a single split; by default (``multiline=None``) only those files are read so
+    that have such a field, and all others in parallel splits.
     """
-    reader = _csv_reader(spark, paths, multiline).schema(dataset.schema)
-    return reader.csv(paths if isinstance(paths, str) else list(paths))
-
-
-def _csv_reader(spark: SparkSession, paths: str | Sequence[str], multiline: bool | None) -> DataFrameReader:
-    if multiline is None:
-        multiline = spans_lines(spark, paths)
-    return (spark.read
-            .option("header", True)
-            .option("enforceSchema", True)
-            .option("multiLine", multiline)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE"))
+    return _read_by_file(spark, paths, multiline, dataset.schema)
 
 
 def read_csv_with_text(spark: SparkSession, paths: str | Sequence[str], dataset: Dataset,
@@ -83,8 +88,8 @@ def read_csv_with_text(spark: SparkSession, paths: str | Sequence[str], dataset:
     as its type, else NULL; ``_file`` is where it comes from.
     """
     schema = StructType([*dataset.schema, StructField("_text", StringType())])
-    reader = _csv_reader(spark, paths, multiline).schema(schema).option("columnNameOfCorruptRecord", "_text")
-    return reader.csv(paths if isinstance(paths, str) else list(paths)).select("*", F.col("_metadata.file_path").alias("_file"))
+    found = _read_by_file(spark, paths, multiline, schema, columnNameOfCorruptRecord="_text")
+    return found.withColumn("_file", F.input_file_name())
 
 
 def list_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
