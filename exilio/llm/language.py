@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from exilio.llm.memory import tidy
 from exilio.llm.samples import labelled_sample
 
 UNKNOWN = "und"
@@ -121,6 +122,7 @@ def language_column(text: Column, model: LanguageModel) -> Column:
     model that has learned no language.
     """
     @F.pandas_udf("lang string, score double")
+    @tidy
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from exilio.llm.memory import tidy
 from exilio.llm.tokens import text_encoder
 from exilio.sources.lake import materialize
 
@@ -59,6 +60,7 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32)``: each document's ids and end id, cut at ``capacity``."""
+    @tidy
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = text_encoder(definition), np.array([end_id], "<u4").tobytes()
         for batch in batches:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exilio.llm.links import linked_groups
+from exilio.llm.memory import tidy
 from exilio.sources.lake import materialize
 
 SHINGLE_WORDS = 3
@@ -52,6 +53,7 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def fingerprint_column(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """Fingerprints as signed 64-bit numbers with the same bits."""
     @F.pandas_udf("long")
+    @tidy
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))

@@ -7,7 +7,7 @@ windows occur once, so they are sieved before anything is shuffled:
 1. Each task counts the windows it reads in a count-min sketch. The sketches
    are merged, which gives for every cell whether two or more windows fell into
    it. A window that occurs twice always finds all its cells marked.
-2. The windows that find them marked are grouped exactly, by 96 bits of hash,
+2. The windows that find them marked are grouped exactly, by 95 bits of hash,
    for the smallest document they start in, and joined back to the other
    documents they start in.
 
@@ -24,10 +24,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exilio.llm.hashing import pieces, window_hashes
+from exilio.llm.memory import tidy
 from exilio.sources.lake import materialize
 
 WINDOW_WORDS = 13
@@ -54,6 +55,7 @@ def _sketch_cells(docs: DataFrame, cells: int) -> int:
 
 def repeated_cells(docs: DataFrame, width: int, cells: int) -> np.ndarray:
     """Bits of the merged sketch, ``SKETCH_ROWS`` rows of ``cells``: did two or more windows fall there?"""
+    @tidy
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
@@ -103,6 +105,7 @@ def _repeated_windows(docs: DataFrame, width: int, shared: Broadcast) -> DataFra
     """
     cells = shared.value.shape[1] * 8
 
+    @tidy
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, versions = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
@@ -147,8 +150,8 @@ def repeated_stretches(docs: DataFrame, width: int = WINDOW_WORDS, cells: int =
     """
     shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, width, _sketch_cells(docs, cells)))
     windows = _repeated_windows(docs, width, shared)
-    earliest = windows.groupBy("hash", "sum").agg(F.min("doc_id").alias("first"))
-    later = windows.join(earliest, ["hash", "sum"]).where("doc_id > first").select(
+    first = F.min("doc_id").over(Window.partitionBy("hash", "sum"))
+    later = windows.withColumn("first", first).where("doc_id > first").select(
         "doc_id", F.shiftright("at", 40).cast("int").alias("version"), F.col("at").bitwiseAND((1 << 40) - 1).cast("int").alias("at"))
     found = materialize(later.groupBy("doc_id", "version").agg(F.collect_list("at").alias("at")).select(
         "doc_id", "version", _stretches(width)("at").alias("stretches")))
@@ -176,8 +179,8 @@ def _kept_text(as_words: bool) -> Callable[[Column, Column], Column]:
 
 
 def without_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, cells: int = 0,
-                              with_text: bool = True) -> DataFrame:
-    """``docs`` with a further struct column ``dedup`` (``kept, n_words, n_removed, kept_sha256``).
+                              with_text: bool = True, name: str = "dedup") -> DataFrame:
+    """``docs`` with a further struct column ``name`` (``kept, n_words, n_removed, kept_sha256``).
 
     ``kept`` is the text unchanged where nothing is removed, else the remaining
     words joined by single spaces; null without ``with_text``. ``kept_sha256``
@@ -193,4 +196,4 @@ def without_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, cells:
     joined = texts.join(F.broadcast(removed) if size <= BROADCAST_BYTES else removed,
                         (F.col("_row.doc_id") == F.col("_of")) & (F.col("version") == F.col("_version")), "left")
     return joined.select(*[F.col("_row")[c].alias(c) for c in docs.columns],
-                         _kept_text(with_text)(F.col("_row.text"), F.col("stretches")).alias("dedup"))
+                         _kept_text(with_text)(F.col("_row.text"), F.col("stretches")).alias(name))

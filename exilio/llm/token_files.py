@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from exilio.llm.memory import tidy
 from exilio.llm.order import with_rank
 from exilio.llm.tokens import text_encoder
 
@@ -144,6 +145,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
                     **encode_block(ids[at:at + size], symbols, frequencies)}], _BLOCK_TYPES)
                 first, at, size = i + 1, at + size, 0
 
+    @tidy
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, number, held = text_encoder(definition), None, []
         for batch in batches:

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from exilio.llm.memory import tidy
 from exilio.llm.samples import labelled_sample
 
 WINDOW, STRIDE, UNITS = 32, 24, 8
@@ -231,6 +232,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def toxicity_column(text: Column, model: ToxicityModel) -> Column:
     """A score from 0 to 1 for each text, higher for likelier toxic; 0 for null texts and texts without words."""
     @F.pandas_udf("double")
+    @tidy
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(np.concatenate([np.zeros(0), *(
