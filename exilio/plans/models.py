@@ -125,20 +125,25 @@ def recognition_outcome_model(decisions: DataFrame, holdout_years: int = 1,
     the shared checkpoint folder) and scoring uses the saved model, which can
     be reloaded later with ``PipelineModel.load``. Output: the group keys,
     decided, recognized, observed_rate, predicted_rate and whether the group
-    was held out of training.
+    was held out of training. If no year would be left to learn from, none is
+    held out; without decisions there are no rows.
     """
     # the pipeline stages each pass over their input; the decision groups are
     # stored once so the decisions table is scanned a single time
     groups = materialize(decision_groups(decisions).withColumn("year_f", F.col("year").cast("double")))
-    last = groups.agg(F.max("year")).scalar()
-    cutoff = last - holdout_years
+    first, last = groups.agg(F.min("year"), F.max("year")).first()
+    keys = [ASYLUM_ISO, ORIGIN_ISO, "procedure_type", "year", "decided", "recognized"]
+    if last is None:
+        nothing = [F.lit(None).cast(kind).alias(name) for name, kind in (
+            ("observed_rate", "double"), ("predicted_rate", "double"), ("held_out", "boolean"))]
+        return groups.select(*keys, *nothing)
+    cutoff = last - holdout_years if first <= last - holdout_years else last
     train = _weighted_examples(groups.where(F.col("year") <= cutoff))
     path = model_path or new_run_folder(decisions.sparkSession, "recognition-model")
     recognition_pipeline().fit(train).write().overwrite().save(path)
     scored = PipelineModel.load(path).transform(groups.withColumn("weight", F.lit(1.0)))
     return scored.select(
-        ASYLUM_ISO, ORIGIN_ISO, "procedure_type", "year", "decided", "recognized",
-        (F.col("recognized") / F.col("decided")).alias("observed_rate"),
+        *keys, (F.col("recognized") / F.col("decided")).alias("observed_rate"),
         vector_to_array("probability")[1].alias("predicted_rate"),
         (F.col("year") > cutoff).alias("held_out"))
 

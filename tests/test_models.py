@@ -93,3 +93,13 @@ def test_model_scores_after_observed_jobs(spark):
              "dec_recognized": r, "dec_rejected": 10 - r} for y in (2022, 2023, 2024) for h, r in (("AAA", 8), ("BBB", 2))]
     out = models.recognition_outcome_model(frame(spark, "asylum_decisions", rows)).collect()
     assert len(out) == 6 and all(0.0 < r.predicted_rate < 1.0 for r in out)
+
+
+def test_recognition_model_on_one_year_and_on_nothing(spark):
+    # made-up decisions of a single year
+    rows = [{"year": 2024, "country_of_asylum_iso": h, "country_of_origin_iso": "XXX", "procedure_type": "G",
+             "dec_recognized": r, "dec_rejected": 10 - r} for h, r in (("AAA", 8), ("BBB", 2))]
+    one = models.recognition_outcome_model(frame(spark, "asylum_decisions", rows))
+    assert [r.held_out for r in one.collect()] == [False, False]
+    none = models.recognition_outcome_model(frame(spark, "asylum_decisions", []))
+    assert none.collect() == [] and none.dtypes == one.dtypes
