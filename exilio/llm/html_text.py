@@ -24,14 +24,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SKIPPED = frozenset("""aside button canvas datalist dialog footer form frame frameset head iframe input map menu nav
+_SKIPPED = frozenset("""aside button canvas datalist dialog footer frame frameset head iframe input label map menu nav
 noscript object option select svg template textarea title video audio""".split())
 _BLOCKS = frozenset("""address article blockquote body caption center dd details div dl dt fieldset figcaption figure
-h1 h2 h3 h4 h5 h6 header hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+form h1 h2 h3 h4 h5 h6 header hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in class and id that mark parts beside the article.
-_BESIDE = frozenset("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs byline-share
+_BESIDE = frozenset("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs
 comment comments consent cookie cookies disclaimer disqus footer masthead menu modal nav navbar navigation newsletter
 notice notices pager pagination popup promo promoted promotion recommended related replies respond share sharing sidebar
 social sponsor sponsored subscribe subscription toolbar widget""".split())
@@ -40,6 +40,9 @@ _FOREIGN = frozenset("""ad ads advert advertisement adverts advertising comment
 recommended related replies respond sponsor sponsored""".split())
 #: Words that make a name tell what is around or allowed, as in has-sidebar and comments-open.
 _STATES = frozenset("closed disabled enabled has no open with without".split())
+#: Last words of a name that tell the kind of element, not what it is about.
+_KINDS = frozenset("""area bar block box button buttons container content count form group holder icon icons inner item items
+link links list outer panel post posts row section signup slot text title unit wrap wrapper""".split())
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style)\b[^>]*>.*?(?:</(?P=raw)[^>]*>|\Z)|<[!?][^>]*>"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S | re.I)
@@ -53,6 +56,8 @@ class _Node:
     skipped: bool
     linked: bool
     beside: int = 0
+    #: Its name may as well be a topic of the article, as in social-impact.
+    topic: bool = False
     #: Within a line, in an element whose name sets it beside the article.
     muted: bool = False
     points: float = 0.0
@@ -60,15 +65,20 @@ class _Node:
     link_size: int = 0
 
 
-def _beside(attributes: str) -> int:
-    """Do the names of an element set it beside the article? 2 if its text can be the longer one, else 1; 0 if not."""
-    found = 0
+def _beside(attributes: str) -> tuple[int, bool]:
+    """Do the names of an element set it beside the article, and may they be a topic instead?
+
+    The first is 2 if its text can be the longer one, else 1; 0 if not.
+    """
+    found, topic = 0, True
     for marks in _MARKS.findall(attributes):
         for name in "".join(marks).lower().split():
-            words = set(re.split(r"[^a-z0-9]+", name))
-            if words & _BESIDE and not words & _STATES:
-                found = max(found, 2 if words & _FOREIGN else 1)
-    return found
+            words = re.findall("[a-z0-9]+", name)
+            named = _BESIDE.intersection(words)
+            if named and not _STATES.intersection(words):
+                found = max(found, 2 if named & _FOREIGN else 1)
+                topic &= len(named) == 1 and words[-1].isalpha() and words[-1] not in named | _KINDS
+    return found, found > 0 and topic
 
 
 def _read(page: str) -> tuple[list[_Node], list[tuple[int, str, int]]]:
@@ -116,9 +126,11 @@ def _read(page: str) -> tuple[list[_Node], list[tuple[int, str, int]]]:
                 if nodes[open_one].tag == "p" or tag in ("li", "td", "th", "tr", "dt", "dd") and nodes[open_one].tag == tag:
                     at = nodes[open_one].parent
             inside = nodes[at]
-            beside = _beside(token["more"])
-            nodes.append(_Node(tag, at, inside.skipped or tag in _SKIPPED, inside.linked or tag == "a", beside,
-                               tag not in _BLOCKS and (inside.muted or beside > 0)))
+            beside, topic = _beside(token["more"])
+            if tag == "form" or tag == "header" and at == 0:
+                beside, topic = max(beside, 1), False
+            nodes.append(_Node(tag, at, inside.skipped or tag in _SKIPPED, inside.linked or tag == "a", beside, topic,
+                               tag not in _BLOCKS and (inside.muted or beside > 0 and not topic)))
             at = len(nodes) - 1
         block = at
         while block > 0 and nodes[block].tag not in _BLOCKS:
@@ -133,17 +145,21 @@ def _without_beside(nodes: list[_Node], blocks: list[tuple[int, str, int]]) -> l
 
     A name can mislead, so an element stays if it holds ``main``, the only
     ``article``, or most of the running text of a page without another article.
+    A part of an article also stays if its name may be a topic and its text is not mostly links.
+    Forms and the page's header are treated as if they were named so.
     """
     named = [i for i, node in enumerate(nodes) if node.beside and not node.skipped]
     if not named:
         return blocks
-    last, running = list(range(len(nodes))), [0] * len(nodes)
+    last, running, size = list(range(len(nodes))), [0] * len(nodes), [0] * len(nodes)
     for at, text, linked in blocks:
         running[at] += max(len(text) - linked, 0)
+        size[at] += len(text)
     for i in range(len(nodes) - 1, 0, -1):
         up = nodes[i].parent
         last[up] = max(last[up], last[i])
         running[up] += running[i]
+        size[up] += size[i]
     # for each article, how many elements around it may still be left out
     articles = {i: 0 for i, node in enumerate(nodes) if node.tag in ("article", "main") and not node.skipped}
     for i in named:
@@ -155,8 +171,9 @@ def _without_beside(nodes: list[_Node], blocks: list[tuple[int, str, int]]) -> l
             continue
         inside = [j for j in articles if i <= j <= last[i]]
         other = any(not around and not j <= i <= last[j] for j, around in articles.items())
-        most = 2 * running[i] > running[0]
-        if (any(nodes[j].tag == "main" for j in inside) or inside and not other
+        within = any(j < i <= last[j] for j in articles)
+        most = 2 * running[i] > running[0] and not (within and nodes[i].tag == "form")
+        if (within and nodes[i].topic and 2 * running[i] > size[i] or any(nodes[j].tag == "main" for j in inside) or inside and not other
                 or nodes[i].beside == 1 and (nodes[i].tag == "article" or most and (inside or not other))):
             for j in inside:
                 articles[j] -= 1
@@ -229,7 +246,12 @@ def _article(nodes: list[_Node], blocks: list[tuple[int, str, int]]) -> list[boo
             break
         up = nodes[up].parent
     if best == 0:
-        return [True] * len(blocks)
+        # paragraphs lie directly in the page: all of it but what is mostly links
+        top = list(range(len(nodes)))
+        for i, node in enumerate(nodes[1:], 1):
+            top[i] = top[node.parent] if node.parent else i
+        return [2 * linked < len(text) if at == 0 else 2 * nodes[top[at]].link_size < nodes[top[at]].size
+                for at, text, linked in blocks]
     kept = {best}
     for i, node in enumerate(nodes):
         if node.parent == nodes[best].parent and i != best and node.size:

@@ -1,10 +1,10 @@
 """Pack tokenised documents into as few sequences of a fixed length as possible.
 
 Only documents longer than a sequence are cut. The rest are placed by the
-sum-of-squares rule: of all sequences with room, and a new one, a document goes
-where the sum over all gaps of (open sequences with that gap) squared becomes
+sum-of-squares rule: of all open sequences with room, a document goes into the one
+that makes the sum over all gaps of (open sequences with that gap) squared
 smallest. That keeps many different gaps open, so that a later document finds
-one it fills. Documents are placed longest first, in groups of about
+one it fills. A new sequence is opened only where no open one has room. Documents are placed longest first, in groups of about
 ``GROUP_PIECES`` that are packed independently of each other.
 """
 
@@ -43,8 +43,8 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     for i, length in enumerate(lengths.tolist()):
         gaps = np.flatnonzero(count[length:capacity]) + length
         if len(gaps):
-            # moving a sequence from gap g to gap g - length changes the sum by twice this, plus two
-            change = np.where(gaps > length, count[gaps - length], -1) - count[gaps]
+            # by how much the sum changes, less two: a sequence leaves its gap and, unless it is full now, joins another
+            change = 2 * (count[gaps - length] - count[gaps]) - (gaps == length)
             gap = int(gaps[change.argmin()])
             at = open_at[gap].pop()
             count[gap] -= 1

@@ -136,6 +136,22 @@ def test_class_names_do_not_remove_the_article(page):
     assert html_text.main_text(page.replace("{}", TEXT)).split("\n") == LINES
 
 
+@pytest.mark.parametrize("page", [
+    "<header><h2>Site name</h2><p>Slogan, slogan</p></header><ul>" + "<li><a href=y>Link text</a>" * 9 + "</ul>{}<footer>Us</footer>",
+    "<form action=x><input name=q><label>Search</label><div>{}</div><select><option>One</select></form>",
+    "<form action=x><ul><li><a href=y>Link text</a></ul><article>{}</article><button>Send</button></form>",
+    "<article>{}<form><p>Write, to, us</p></form><div class=social-links><a href=x>Share</a></div></article>"])
+def test_headers_links_and_forms_go_without_the_article(page):
+    """Made-up pages."""
+    assert html_text.main_text(f"<html><body>{page.replace('{}', TEXT)}</body></html>").split("\n") == LINES
+
+
+def test_a_topic_is_no_part_beside_the_article():
+    """A made-up page."""
+    page = f"<article>{TEXT}<section class=social-impact><h2>Impact</h2><p>It, too, counts.</p></section></article>"
+    assert html_text.main_text(page).split("\n") == [*LINES, "Impact", "It, too, counts."]
+
+
 @pytest.mark.parametrize("page", [
     "<div><h1>Head</h1></div><div><p>Lede, short.</p></div><div>{}</div><div><ul><li>One<li>Two</ul></div><p>The end.</p>",
     "<div><div>Head</div><div><div>Lede, short.</div><div>{}</div></div></div><div>One</div><div>Two</div>The end.",
@@ -182,6 +198,15 @@ def test_token_files_round_trip(spark, docs, scratch):
     assert found == by_id(want)
 
 
+def test_token_files_follow_the_ids(spark, docs, scratch, monkeypatch):
+    monkeypatch.setattr(token_files, "SHARD_DOCUMENTS", 4)
+    token_files.write_token_files(docs, tokens.tokenizer_definition("byte_bpe_50k.json"), f"{scratch}/ordered")
+    files = spark.read.parquet(f"{scratch}/ordered").select("doc_ids", F.input_file_name().alias("name")).collect()
+    assert len({r.name for r in files}) == 4
+    found = [i for r in sorted(files, key=lambda r: r.name) for i in r.doc_ids]
+    assert found == sorted((r[0] for r in odd_rows()), key=lambda i: (i is not None, i))
+
+
 @pytest.mark.parametrize("count", [1, 511, 512, 513, 300_001])
 def test_blocks_decode_from_every_checkpoint(count):
     ids = np.minimum(np.random.default_rng(count).zipf(1.3, count), 50_000).astype(np.uint32)
@@ -232,6 +257,27 @@ def test_packing_is_whole_and_gapless(docs):
     assert max(ends.values()) <= 64 and len(ends) <= sum(len(x) // 4 for x in ids) / 64 + 2
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_placement_makes_the_sum_of_squares_smallest(seed):
+    lengths = np.random.default_rng(seed).integers(1, 31, 300)
+    sequence, offset = packing.place(lengths, 30)
+    gaps = []
+
+    def total(changed):
+        left = [g for g in changed if g]
+        return sum(left.count(g) ** 2 for g in set(left))
+
+    for length, at, start in zip(lengths.tolist(), sequence.tolist(), offset.tolist(), strict=True):
+        sums = {i: total([*gaps[:i], g - length, *gaps[i + 1:]]) for i, g in enumerate(gaps) if g >= length}
+        if not sums:
+            assert at == len(gaps)
+            gaps.append(30)
+        else:
+            assert sums[at] == min(sums.values())
+        assert start == 30 - gaps[at]
+        gaps[at] -= length
+
+
 def test_word_table_round_trip(docs):
     name = "word_bpe_49k.json"
     found = word_table.encoded_and_decoded(docs, tokens.tokenizer_definition(name), with_values=True).collect()
