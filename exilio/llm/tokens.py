@@ -10,9 +10,10 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Sequence
+from codecs import charmap_decode
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, chain, filterfalse, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,12 +22,15 @@ from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from exilio.llm.hashing import PIECE_BYTES
 
-#: Words whose ids a worker keeps; beyond it, those that have not recurred lately are dropped.
+#: Words whose ids a worker keeps; beyond it, half of them are dropped.
 _KEPT_WORDS = 300_000
 #: Words that the tokenizer gets in one call where only letters matter.
 _LINE_WORDS = 200
 #: Characters after the last letter of a word that are always tokens of their own.
 CLOSING = ".,;:!?#$%&*"
+_CLOSED = re.compile(f"([{re.escape(CLOSING)}]+)")
+#: Latin letters, and then perhaps closing marks: the model needs neither patterns nor normalisation to cut such a word.
+_PLAIN = re.compile(f"[A-Za-zÀ-ÖØ-öø-ÿ]+[{re.escape(CLOSING)}]*").fullmatch
 #: From here on, lower case may depend on the letters around or take several characters.
 _FAR = re.compile("[\u0130-\U0010ffff]")
 #: A space with something other than white space on both sides: no token reaches over its left edge.
@@ -68,15 +72,16 @@ def text_encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def _byte_letters() -> dict[int, str]:
-    """How byte-level tokenizers write the letters U+0080 to U+00FF: one printable character a byte.
+def _byte_names() -> str:
+    """The printable character that byte-level tokenizers write for each byte, but the space, which stays.
 
     Bytes without a printable Latin-1 character of their own are numbered from U+0100.
     """
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = [b for b in range(256) if b not in printable]
-    names = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-    return {c: "".join(names[b] for b in chr(c).encode()) for c in range(128, 256)}
+    others = iter(range(256, 512))
+    names = [chr(b if b in printable else next(others)) for b in range(256)]
+    names[32] = " "
+    return "".join(names)
 
 
 def _sliced(ids: np.ndarray, bounds: list[int]) -> list[bytes]:
@@ -99,9 +104,8 @@ class TextEncoder:
             tokenizer.no_padding()
         self.space = " " if self._ids(["a a"])[0] != b"".join(self._ids(["a", "a"])) else ""
         self.fold = CaseFolder(definition)
-        # a word of Latin letters is one stretch for the model, so it needs neither patterns nor normalisation
         self.plain.normalizer, self.plain.pre_tokenizer = None, WhitespaceSplit()
-        self.letters = _byte_letters()
+        self.names = _byte_names()
         # U+0120 stands for the space before a word
         self.mark, suffix = "\u0120" if self.space else "", json.loads(definition)["model"]["end_of_word_suffix"] or ""
         vocabulary = self.plain.get_vocab()
@@ -109,45 +113,40 @@ class TextEncoder:
         self.edges[[i for x, i in vocabulary.items() if (x.startswith(self.mark) if self.space else x.endswith(suffix))]] = True
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
-        found = [x.ids for x in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         ends = list(accumulate(map(len, found), initial=0))
         return _sliced(np.fromiter(chain.from_iterable(found), np.uint32, ends[-1]), ends)
 
     def _plain_ids(self, words: list[str]) -> list[bytes]:
-        """The ids of words of Latin letters, many at a time: the tokens themselves tell where a word starts or ends."""
-        marked = [self.mark + (w if w.isascii() else w.translate(self.letters)) for w in words]
-        lines = [" ".join(marked[i:i + _LINE_WORDS]) for i in range(0, len(marked), _LINE_WORDS)]
+        """The ids of plain words, many at a time: the tokens themselves tell where a word starts or ends."""
+        lines = []
+        for i in range(0, len(words), _LINE_WORDS):
+            line = " ".join(words[i:i + _LINE_WORDS])
+            if self.fold.lowers:
+                line = line.lower()
+            if not line.isascii():
+                line = charmap_decode(line.encode(), "strict", self.names)[0]
+            if self.mark:
+                line = self.mark + line.replace(" ", " " + self.mark)
+            lines.append(_CLOSED.sub(r" \1", line))
         ids = np.fromiter(chain.from_iterable(
             x.ids for x in self.plain.encode_batch_fast(lines, add_special_tokens=False)), np.uint32)
         edges = np.flatnonzero(self.edges[ids])
-        if len(edges) != len(words):
-            return self._ids(marked, self.plain)
-        return _sliced(ids, [*edges.tolist(), len(ids)] if self.space else [0, *(edges + 1).tolist()])
+        if self.space:
+            return _sliced(ids, [*edges.tolist(), len(ids)])
+        # closing marks have an end of their own
+        last = np.cumsum(np.fromiter((1 + (w[-1] in CLOSING) for w in words), np.int64, len(words))) - 1
+        return _sliced(ids, [0, *(edges[last] + 1).tolist()])
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: Iterable[str]) -> None:
         """Add ``words`` to the known ones. Where spaces count, a leading space marks a word without one before it."""
-        known, first = self.known, " " if self.space else ""
-        split, whole = {}, set()
+        plain, other = [], []
         for word in words:
-            stem = word.rstrip(CLOSING)
-            if stem != word and stem[-1:].isalpha() and stem[-1] < "\u0130":
-                split[word] = stem, first + word[len(stem):]
-                whole.update(split[word])
-            else:
-                whole.add(word)
-        plain, other = {}, []
-        for word in whole.difference(known):
-            if word.isalpha() and (word.isascii() or max(word) < "\u0100"):
-                plain[word] = word.lower() if self.fold.lowers else word
-            else:
-                other.append(word)
-        lowered = list(set(plain.values()).difference(known))
-        known.update(zip(lowered, self._plain_ids(lowered), strict=True))
-        known.update((w, known[x]) for w, x in plain.items())
+            (plain if _PLAIN(word) else other).append(word)
+        self.known.update(zip(plain, self._plain_ids(plain), strict=True))
         texts = [w[1:] if self.space and w[:1] == " " else self.space + w for w in other]
-        known.update(zip(other, self._ids(texts), strict=True))
-        known.update((w, known[a] + known[b]) for w, (a, b) in split.items())
+        self.known.update(zip(other, self._ids(texts), strict=True))
 
     def _cut(self, text: str) -> list[str]:
         """The text's words as keys of ``known``."""
@@ -163,13 +162,18 @@ class TextEncoder:
 
     def _few(self, texts: Sequence[str]) -> list[bytes]:
         cut = list(map(self._cut, texts))
-        seen = set(chain.from_iterable(cut))
-        new = seen.difference(self.known)
+        words = list(chain.from_iterable(cut))
+        ids = list(map(self.known.get, words))
+        missing = [i for i, x in enumerate(ids) if x is None]
+        new = {words[i] for i in missing}
         self._learn(new)
-        out = [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        for i in missing:
+            ids[i] = self.known[words[i]]
         if len(self.known) > _KEPT_WORDS:
-            self.known = {w: self.known[w] for w in seen.difference(new)}
-        return out
+            # what recurred just now comes first, so that words out of use move to the end and are dropped
+            order = dict.fromkeys(chain(filterfalse(new.__contains__, words), self.known))
+            self.known = {w: self.known[w] for w in islice(order, _KEPT_WORDS // 2)}
+        return [b"".join(ids[a:b]) for a, b in pairwise(accumulate(map(len, cut), initial=0))]
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each of many different words, which are not kept."""
