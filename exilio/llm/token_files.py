@@ -44,7 +44,9 @@ _BLOCK_TYPES = pa.schema({"shard": pa.int64(), "shard_ids": pa.int64(), "before"
 
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids and their frequencies, at least 1 each, scaled to ``2 ** TABLE_BITS``."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     total = 1 << TABLE_BITS
     if len(symbols) > total:
         raise ValueError("more distinct ids than the table has places")
@@ -55,10 +57,10 @@ def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def encode_block(ids: np.ndarray, symbols: np.ndarray, frequencies: np.ndarray) -> dict[str, bytes]:
     """Code ``ids``; every stretch ends (for the decoder: starts) at saved lane states."""
-    at = np.searchsorted(symbols, ids)
     freq = frequencies.astype(np.uint64)
-    first = np.cumsum(freq) - freq
-    f, c = freq[at], first[at]
+    by_id = np.zeros((2, int(symbols[-1]) + 1), np.uint64)
+    by_id[:, symbols] = freq, np.cumsum(freq) - freq
+    f, c = by_id[:, ids]
     stretch = LANES * STRETCH_STEPS
     words, states, ends, checksums, size = [], [], [], [], 0
     for start in range(0, len(ids), stretch):
@@ -70,7 +72,8 @@ def encode_block(ids: np.ndarray, symbols: np.ndarray, frequencies: np.ndarray)
             full = own >= fs << np.uint64(63 - TABLE_BITS)
             out.append(own[full].astype(np.uint32)[::-1])
             own[full] >>= np.uint64(32)
-            own[:] = (own // fs << np.uint64(TABLE_BITS)) + own % fs + c[low:high]
+            times = own // fs
+            own += times * ((np.uint64(1) << np.uint64(TABLE_BITS)) - fs) + c[low:high]
         # the decoder meets the words in the reverse order
         coded = np.concatenate(out)[::-1]
         words.append(coded)
@@ -129,7 +132,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
     """Write the ids of every row of ``docs``, each with ``end_id`` after it, to a new folder ``path``.
 
     A null text counts as empty. Rows follow each other by ``doc_id``, null
-    first, and rows with equal ids by text.
+    first, and rows with equal ids by text; files follow each other by name.
     """
     def shard(number: int, rows: list[tuple[int | None, bytes]]) -> Iterator[pa.RecordBatch]:
         ids = np.frombuffer(b"".join(x for _, x in rows), "<u4")
@@ -162,7 +165,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
     end = np.array([end_id], "<u4").tobytes()
     ranked, count = with_rank(docs.select("doc_id", "text"), "doc_id")
     (ranked.withColumn("shard", (F.col("rank") / SHARD_DOCUMENTS).cast("long"))
-     .repartition(max(1, -(-count // SHARD_DOCUMENTS)), "shard").sortWithinPartitions("shard", "rank", "text")
+     .repartitionById(max(1, -(-count // SHARD_DOCUMENTS)), F.col("shard").cast("int")).sortWithinPartitions("shard", "rank", "text")
      .select("shard", "doc_id", "text").mapInArrow(encode, _BLOCKS).write.parquet(path))
 
 
