@@ -44,6 +44,15 @@ def _body(row: dict) -> bytes:
     return pa.decompress(row["body"], row["size"], "zstd", asbytes=True)
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """The first bytes of all 32-bit numbers, then the second ones and so on, which compresses well."""
+    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(body: bytes, count: int, at: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(body, np.uint8, 4 * count, at).reshape(4, -1).T).view(np.uint32).ravel()
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(batch.num_rows):
@@ -65,15 +74,16 @@ def _word_blocks(docs: DataFrame, definition: str, parts: int) -> DataFrame:
         flat = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.uint32, total)
         home = np.fromiter((zlib.crc32(w.encode("utf-8", "surrogatepass")) % parts for w in numbers), np.int32, len(numbers))
         listed = np.array(list(numbers), object)
-        # words are renumbered by part, so that a part's ids need no positions
-        order = np.argsort(home, kind="stable")
-        place = np.empty(len(order), np.uint32)
-        place[order] = np.arange(len(order))
-        flat = place[flat]
+        # words are numbered by how often they occur: small numbers take little room
+        rank = np.argsort(-np.bincount(flat, minlength=len(numbers)), kind="stable")
+        number_of = np.empty(len(rank), np.uint32)
+        number_of[rank] = np.arange(len(rank))
+        home, listed = home[rank], listed[rank]
         sizes = np.array([len(w) for w in split], np.uint32)
         head = json.dumps([ids, len(sizes), total]).encode()
-        planes = flat.view(np.uint8).reshape(-1, 4).T.tobytes()
-        yield _row(number, _TEXTS, len(head).to_bytes(4, "little") + head + sizes.tobytes() + planes)
+        yield _row(number, _TEXTS, len(head).to_bytes(4, "little") + head + sizes.tobytes() + _planes(number_of[flat])
+                   + _planes(home.astype(np.uint32)))
+        order = np.argsort(home, kind="stable")
         bounds = np.searchsorted(home[order], np.arange(parts + 1))
         for part in np.flatnonzero(np.diff(bounds)).tolist():
             # words hold no spaces
@@ -132,9 +142,12 @@ def encoded_and_decoded(docs: DataFrame, definition: str, with_values: bool = Fa
         length = int.from_bytes(body[:4], "little")
         doc_ids, texts, total = json.loads(body[4:4 + length])
         sizes = np.frombuffer(body, np.uint32, texts, 4 + length)
-        planes = np.frombuffer(body, np.uint8, 4 * total, 4 + length + 4 * texts).reshape(4, -1)
-        numbers = np.ascontiguousarray(planes.T).view(np.uint32).ravel()
         raw, ends = b"".join(ids), 4 * np.cumsum(np.concatenate(counts, dtype=np.int64))
+        at = 4 + length + 4 * texts
+        # the ids have come part by part
+        place = np.empty(len(ends), np.uint32)
+        place[np.argsort(_from_planes(body, len(ends), at + 4 * total), kind="stable")] = np.arange(len(ends))
+        numbers = place[_from_planes(body, total, at)]
         starts = [0, *ends[:-1].tolist()]
         by_word = [raw[a:b] for a, b in zip(starts, ends.tolist(), strict=True)]
         named = list(map(pieces.__getitem__, np.frombuffer(raw, "<u4").tolist()))
