@@ -54,7 +54,7 @@ def unpivot_years(df: DataFrame, ids: Sequence[str], years: Sequence[int],
     return df.select(*ids, F.inline(cells))
 
 
-def standardise(snapshot: DataFrame, dataset: Dataset, stamp: str | int,
+def standardise(snapshot: DataFrame, dataset: Dataset, stamp: str | int | None,
                 population_years: Sequence[int] = DEFAULT_POPULATION_YEARS,
                 hook: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Silver table of one snapshot.
@@ -64,9 +64,10 @@ def standardise(snapshot: DataFrame, dataset: Dataset, stamp: str | int,
     resident-population extract: ``country_code``, ``country_name``,
     ``intake_date``, ``year``, ``population``, ``by_date``, eleven rows per
     input row by default. ``hook`` is an optional per-dataset transformation
-    applied to the snapshot first.
+    applied to the snapshot first. Without a ``stamp``, rows may come from
+    several snapshots, and each gets the day of its own ``intakeDate``.
     """
-    day = stamp_to_date(stamp)
+    day = F.to_date(F.substring(F.col("intake_date").cast("string"), 1, 8), "yyyyMMdd") if stamp is None else F.lit(stamp_to_date(stamp))
     df = snapshot if hook is None else snapshot.transform(hook)
     df = snake_case_columns(df)
     if "intake_date" not in df.columns:
@@ -74,7 +75,7 @@ def standardise(snapshot: DataFrame, dataset: Dataset, stamp: str | int,
         value = stamp_to_int(stamp) if str(stamp).isdigit() else None
         df = df.withColumn("intake_date", F.lit(value).cast("int"))
     df = df.withColumn("intake_date", F.col("intake_date").cast("int"))
-    by_date = F.lit(day).alias("by_date")
+    by_date = day.alias("by_date")
     if dataset.is_wide_population:
         long = unpivot_years(year_headers(df), ["country_code", "country_name", "intake_date"],
                              population_years)

@@ -118,6 +118,17 @@ def read_snapshot(spark: SparkSession, path: str, stamp: str | int) -> DataFrame
         raise SnapshotMissing(f"no snapshot {value} under {path}") from exc
 
 
+def stored_stamps(spark: SparkSession, path: str) -> list[int]:
+    """Intake stamps of a bronze history's complete snapshots, ascending, empty ones included.
+
+    Looks at folder names and Spark's success markers alone. An intake that
+    stopped halfway has no marker, so nothing goes on from it.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{STAMP_COLUMN}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in found or [])
+
+
 def bronze_stamps(spark: SparkSession, path: str) -> DataFrame:
     """Rows stored per stamp of one bronze history: ``(intake_date, rows)``."""
     return (spark.read.parquet(path)
