@@ -1,6 +1,7 @@
 """Text operators against brute force, round trips and held-out accuracy, on small made-up tables."""
 
 import hashlib
+import pickle
 import random
 import re
 import zlib
@@ -347,20 +348,40 @@ def test_toxic_words_are_found_in_long_texts(spark, docs):
 
 def test_gradients_match_differences():
     rng = np.random.default_rng(1)
-    model = toxicity.fit_toxicity_model([], [])
-    x = rng.normal(size=(5, 3, toxicity._INPUTS)).astype(np.float32)
-    real, truth = np.ones((5, 3), bool), np.array([1, 0, 1], bool)
-
-    def loss(w):
-        p = toxicity._forward(w, x, real)[0]
+    texts = ["bad word here", "good word there", "bad thing", "good thing"] * 3
+    model = toxicity.fit_toxicity_model(texts, [1, 0, 1, 0] * 3, rounds=0)
+    weights = model.weights
+    weights["features"][1:] = rng.normal(size=weights["features"][1:].shape)
+    windows = model.windows(["bad word there", "good thing", "word"])[0].T[:5]
+    real, truth = windows > 0, np.array([1, 0, 1], bool)
+
+    def loss():
+        inputs = model.inputs(range(len(model._found)))[0][windows]
+        p = toxicity._forward(weights, toxicity._both_ways(toxicity._read(weights, inputs)).transpose(0, 1, 3, 2), real)[0]
         return float(-np.mean(np.where(truth, np.log(p), np.log(1 - p))))
 
-    found = toxicity._gradients(model.weights, x, real, truth)
-    for name, value in model.weights.items():
-        step = np.zeros_like(value)
-        step.flat[0] = 1e-2
-        up, down = ({**model.weights, name: value + s} for s in (step, -step))
-        assert (loss(up) - loss(down)) / 2e-2 == pytest.approx(found[name].flat[0], abs=2e-3)
+    inputs, known = model.inputs(range(len(model._found)))
+    found, to_inputs = toxicity._gradients(weights, inputs[windows], real, truth)
+    change = np.zeros_like(inputs)
+    np.add.at(change, windows, to_inputs)
+    found["features"] = model.to_features(known, change)
+    assert set(found) == set(weights)
+    for name, value in weights.items():
+        for at in {int(np.abs(found[name]).argmax()), value.size - 1}:
+            before, losses = value.flat[at], []
+            for step in (1e-2, -1e-2):
+                value.flat[at] = before + step
+                losses.append(loss())
+            value.flat[at] = before
+            assert (losses[0] - losses[1]) / 2e-2 == pytest.approx(found[name].flat[at], abs=2e-3), name
+
+
+def test_windows_score_alike_alone_and_together():
+    texts = [prose(i, 70) for i in range(40)]
+    model = toxicity.fit_toxicity_model(texts, [i % 2 for i in range(40)], rounds=1, passes=1)
+    together = model.scores(texts)
+    alone = [pickle.loads(pickle.dumps(model)).scores([t])[0] for t in texts]
+    assert together == pytest.approx(alone, abs=1e-5)
 
 
 def test_empty_tables(spark, docs, scratch):
