@@ -76,13 +76,23 @@ def _variants(nodes: DataFrame) -> DataFrame:
     return nodes.select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(63)), variant)).alias("key"), "fp")
 
 
+def _sharing(nodes: DataFrame) -> DataFrame:
+    """``(key, fp, hub)``: the variants that several fingerprints have, with the smallest of these as ``hub``.
+
+    Spark takes the variants to be as small as the fingerprints they are made
+    from, 64 times too small, and would broadcast them. The hint has them
+    shuffled and merged instead, so none go through the driver's memory.
+    """
+    keys = _variants(nodes)
+    shared = keys.groupBy("key").agg(F.min("fp").alias("hub"), F.max("fp").alias("top")).where("hub != top")
+    return keys.hint("merge").join(shared.select("key", "hub"), "key")
+
+
 def fingerprint_groups(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``(node, root)`` for the values of column ``fp`` that have a neighbour within the distance."""
     if not 0 <= max_distance <= 3:
         raise ValueError("two halves with one free bit cover distances up to 3")
-    keys = _variants(fingerprints.select("fp").where("fp IS NOT NULL").distinct())
-    shared = keys.groupBy("key").agg(F.min("fp").alias("hub"), F.max("fp").alias("top")).where("hub != top")
-    near = materialize(keys.join(shared.select("key", "hub"), "key"))
+    near = materialize(_sharing(fingerprints.select("fp").where("fp IS NOT NULL").distinct()))
 
     first = near.where("fp != hub").where(_within("fp", "hub", max_distance)).select(
         F.col("fp").alias("a"), F.col("hub").alias("b")).distinct()
