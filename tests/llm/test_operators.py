@@ -76,6 +76,13 @@ def test_chains_of_flipped_bits_are_one_group(spark):
     assert {groups[v] for v in values} == {min(values)} and lonely not in groups
 
 
+def test_variants_of_fingerprints_are_not_broadcast(spark):
+    """They look small to the planner, but are 64 times as many as the fingerprints."""
+    sharing = simhash._sharing(spark.createDataFrame([(7,), (5,), (1 << 40,)], "fp long"))
+    assert {(r.fp, r.hub) for r in sharing.collect()} >= {(7, 5), (5, 5)}
+    assert "Broadcast" not in sharing._jdf.queryExecution().executedPlan().toString()
+
+
 def test_unsettled_groups_raise(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
     with pytest.raises(RuntimeError):
