@@ -72,3 +72,15 @@ def test_archive_with_footnotes_only_is_reported(spark, scratch):
     with zipfile.ZipFile(f"{landing}/UNHCR_idpreturnees.zip", "w") as archive:
         archive.writestr("data.csv", HEADER + "2024,A,AAA,5\n")
     assert report("both") == [("idpidmc", 0, 0), ("idpreturnees", 1, 1)]
+
+
+def test_rows_are_not_stored_a_second_time(spark, scratch, monkeypatch):
+    """Files of many gigabytes would need as much room again."""
+    def refuse(*args, **kwargs):
+        raise AssertionError("a copy of all rows is kept")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    with open(f"{scratch}/UNHCR_idpidmc.csv", "w", encoding="utf-8") as landed:
+        landed.write('year,origin,iso,total\n2020,A,AAA,5\n2020,B,BBB,"1,237"\n')
+    report = validation.ingest_validated(spark, scratch, f"{scratch}/bronze", f"{scratch}/quarantine", "2026011509")
+    assert [(r.rows, r.loaded, r.quarantined) for r in report.collect()] == [(2, 1, 1)]
