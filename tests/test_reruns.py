@@ -55,3 +55,25 @@ def test_zip_intake_with_stray_quotes_blank_lines_and_two_archives(spark, scratc
 def test_day_stamp(spark, data_dir):
     out = jobs.standardise_extract(spark, f"{data_dir}/sf0.001", "idp_stocks", "2026-01-15")
     assert out.first().by_date == datetime.date(2026, 1, 15)
+
+
+@pytest.mark.parametrize(("block", "plain"), [
+    (b"1,a\n2,b\n", True),
+    (b'1,"a, b"\r\n2,"the ""c"""\r\n3,""\r\n', True),
+    (b'1,"a\nb"\n', False),
+    (b'1,5" pipe\n2,7" pipe\n', False),
+    (b"1,a\n\n2,b\n", False),
+    (b"1,a\r2,b\n", False),
+])
+def test_blocks_of_one_record_a_line_are_found_by_their_quotes(block, plain):
+    assert landed.line_is_record(block) is plain
+
+
+def test_blocks_of_zip_members_give_the_same_records(spark, tmp_path):
+    text = 'a,b\n1,x\n2,"y\nz"\n\n3,"the ""c"""\n4,é\n5,5" pipe\n6,end'
+    with zipfile.ZipFile(tmp_path / "UNHCR_idpidmc.zip", "w") as archive:
+        archive.writestr("a.csv", text)
+    for size in (1, 9, 1 << 20):
+        records = landed.read_zipped_records(spark, f"{tmp_path}/UNHCR_idpidmc.zip", block_bytes=size)
+        assert sorted((r.line, r.record) for r in records.collect() if r.line) == [
+            (1, "1,x"), (2, '2,"y\nz"'), (3, '3,"the ""c"""'), (4, "4,é"), (5, '5,5" pipe'), (6, "6,end")]
