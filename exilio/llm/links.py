@@ -14,14 +14,15 @@ def linked_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     Each round points every larger neighbour of a node, then every smaller
     one, at the smallest node around it. The number of rounds grows with the
     logarithm of the longest chain. Only grouped minimums and joins are used,
-    so a node with very many neighbours is never gathered in one task. Rounds
-    are checkpointed. Raises if the groups have not settled after ``max_rounds``.
+    so a node with very many neighbours is never gathered in one task. The joins
+    are never broadcast, as those of all rounds would add up in the driver's
+    memory. Rounds are checkpointed. Raises if the groups have not settled after ``max_rounds``.
     """
     def stars(pairs: DataFrame, larger: bool) -> DataFrame:
         if larger:
             pairs = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = pairs.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        joined = pairs.join(lowest, "a")
+        joined = pairs.hint("merge").join(lowest, "a")
         if larger:
             return joined.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         return (joined.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))

@@ -11,6 +11,9 @@ share a variant, and an equality join finds them.
 Equal fingerprints are one node of the graph. Nodes under one variant are first
 linked to the smallest of them; only nodes that are still in different groups
 are then compared with each other, so thousands of near copies don't multiply.
+
+All joins shuffle and merge. One run has dozens of them, and broadcasts of up to
+the planner's limit each would add up in the driver's memory.
 """
 
 from __future__ import annotations
@@ -97,12 +100,12 @@ def fingerprint_groups(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE
     first = near.where("fp != hub").where(_within("fp", "hub", max_distance)).select(
         F.col("fp").alias("a"), F.col("hub").alias("b")).distinct()
     groups = linked_groups(first)
-    rooted = (near.select("key", "fp").join(groups.withColumnRenamed("node", "fp"), "fp", "left")
+    rooted = (near.select("key", "fp").hint("merge").join(groups.withColumnRenamed("node", "fp"), "fp", "left")
               .select("key", "fp", F.coalesce("root", "fp").alias("root")))
     split = rooted.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo != hi")
-    rooted = materialize(rooted.join(split.select("key"), "key", "left_semi"))
+    rooted = materialize(rooted.hint("merge").join(split.select("key"), "key", "left_semi"))
     other = rooted.select("key", F.col("fp").alias("fp2"), F.col("root").alias("root2"))
-    second = (rooted.join(other, (rooted["key"] == other["key"]) & (F.col("root") < F.col("root2"))
+    second = (rooted.hint("merge").join(other, (rooted["key"] == other["key"]) & (F.col("root") < F.col("root2"))
                           & _within("fp", "fp2", max_distance))
               .select(F.col("root").alias("a"), F.col("root2").alias("b")).distinct())
     return linked_groups(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(second))
@@ -120,10 +123,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     marked = materialize(docs.select("doc_id", fingerprint_column(docs["text"], shingle_words).alias("fp")))
     groups = fingerprint_groups(marked, max_distance).withColumnRenamed("node", "fp")
-    classes = (marked.groupBy("fp").agg(F.min("doc_id").alias("first")).join(groups, "fp", "left")
+    classes = (marked.groupBy("fp").agg(F.min("doc_id").alias("first")).hint("merge").join(groups, "fp", "left")
                .select("fp", "first", F.coalesce("root", "fp").alias("root")))
-    named = classes.join(classes.groupBy("root").agg(F.min("first").alias("component_id")), "root")
-    return (marked.join(named.select("fp", "component_id"), "fp")
+    named = classes.hint("merge").join(classes.groupBy("root").agg(F.min("first").alias("component_id")), "root")
+    return (marked.hint("merge").join(named.select("fp", "component_id"), "fp")
             .select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"))
 
 

@@ -83,6 +83,13 @@ def test_variants_of_fingerprints_are_not_broadcast(spark):
     assert "Broadcast" not in sharing._jdf.queryExecution().executedPlan().toString()
 
 
+def test_near_duplicates_are_joined_without_broadcasts(spark):
+    docs = spark.createDataFrame([(1, "a made-up text"), (2, "a made-up text"), (3, "another one of the test")], "doc_id long, text string")
+    found = simhash.near_duplicates(docs)
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(1, 1), (2, 1), (3, 3)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_unsettled_groups_raise(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
     with pytest.raises(RuntimeError):
