@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -36,9 +36,27 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def packed_cells(df: DataFrame) -> list[Column]:
+    """Columns that are equal (NULLs too) for equal rows only, and take less room than the rows.
+
+    Texts and whole numbers are written into one text: a number ends with a
+    comma, and a text's size in bytes stands before it. Any other column stays as it is.
+    """
+    cells, others = [], []
+    for name, kind in df.dtypes:
+        cell = F.col(f"`{name}`")
+        if kind == "string":
+            cells.append(F.coalesce(F.concat(F.octet_length(cell).cast("string"), F.lit(":"), cell), F.lit("-")))
+        elif kind in ("tinyint", "smallint", "int", "bigint"):
+            cells += [F.coalesce(cell.cast("string"), F.lit("")), F.lit(",")]
+        else:
+            others.append(cell)
+    return [F.concat(F.lit(""), *cells).alias("_cells"), *others]
+
+
 def duplicate_rows(table_name: str, df: DataFrame) -> DataFrame:
     """Rows, distinct rows (NULLs equal) and repeats of one table, as one row."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = df.groupBy(*packed_cells(df)).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
                       F.count(F.lit(1)).alias("distinct_rows")).select(
         F.lit(table_name).alias("table_name"), "rows", "distinct_rows",

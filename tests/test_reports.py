@@ -106,3 +106,18 @@ def test_duplicates_and_missing_values(spark):
     assert (dup.rows, dup.distinct_rows, dup.repeated) == (4, 3, 1)
     missing = {r.column_name: (r.rows, r.nulls) for r in quality.missing_value_report({"t": df}).collect()}
     assert missing == {"a": (4, 0), "b": (4, 2)}
+
+
+def test_repeated_rows_are_counted_exactly_on_packed_rows(spark):
+    # made-up texts that imitate how packed cells are marked off
+    rows = [("a", "b", 1, None), ("a", "b", 1, None), ("a1:b", "", 1, None), ("a", None, 1, None), ("a", "", 1, None),
+            (None, "a", 1, None), ("-", "a", 1, None), ("a", "b", None, 1), ("a ", "b", 1, None), ("A", "b", 1, None),
+            (None, None, None, None), (None, None, None, None)]
+    table = spark.createDataFrame(rows, "`a.b` string, c string, d int, e long")
+    packed = table.select(*quality.packed_cells(table))
+    assert len(packed.columns) == 1 and packed.distinct().count() == len(set(rows)) == 10
+    assert quality.duplicate_rows("made up", table).collect() == [("made up", 12, 10, 2)]
+    # 0.0 and -0.0 are equal numbers, but different texts
+    other = spark.createDataFrame([(1, 0.0), (1, -0.0), (2, 0.0)], "a int, b double")
+    assert quality.duplicate_rows("made up", other).collect() == [("made up", 3, 2, 1)]
+    assert quality.duplicate_rows("made up", table.limit(0)).collect() == [("made up", 0, 0, 0)]
