@@ -62,6 +62,11 @@ def stamp_to_int(stamp: str | int) -> int:
     return int(text)
 
 
+def stamp_day(c: str) -> Column:
+    """Calendar day of each row's own intake stamp, an integer yyyyMMddHH; whole-number steps, as parsing text takes longer."""
+    return F.make_date(*[F.expr(f"CAST(`{c}` DIV {unit} % {size} AS INT)") for unit, size in ((1_000_000, 10_000), (10_000, 100), (100, 100))])
+
+
 def any_equals(c: ColumnOrName, value: str) -> Column:
     """Aggregate: true if some row equals ``value`` exactly, else false, never NULL."""
     return F.coalesce(F.bool_or(_col(c).eqNullSafe(F.lit(value))), F.lit(False))

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exilio.functions.columns import slot_key, stamp_to_date, stamp_to_int
+from exilio.functions.columns import slot_key, stamp_day, stamp_to_date, stamp_to_int
 from exilio.functions.names import snake_case, snake_case_columns
 from exilio.sources.datasets import DEFAULT_POPULATION_YEARS, Dataset
 
@@ -67,7 +67,7 @@ def standardise(snapshot: DataFrame, dataset: Dataset, stamp: str | int | None,
     applied to the snapshot first. Without a ``stamp``, rows may come from
     several snapshots, and each gets the day of its own ``intakeDate``.
     """
-    day = F.to_date(F.substring(F.col("intake_date").cast("string"), 1, 8), "yyyyMMdd") if stamp is None else F.lit(stamp_to_date(stamp))
+    day = stamp_day("intake_date") if stamp is None else F.lit(stamp_to_date(stamp))
     df = snapshot if hook is None else snapshot.transform(hook)
     df = snake_case_columns(df)
     if "intake_date" not in df.columns:

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from exilio.functions import (
     any_equals,
+    columns,
     compact_key,
     per_100k,
     positive_ratio,
@@ -106,3 +107,11 @@ def test_snake_case_is_idempotent(header):
     assert snake_case(once) == once
     assert once == once.lower()
     assert "__" not in once and " " not in once
+
+
+def test_each_row_gets_the_day_of_its_own_stamp(spark):
+    stamps = [2024022923, 2025123100, 2026011509, None]
+    rows = spark.createDataFrame([(s,) for s in stamps], "`intake_date` int").select(columns.stamp_day("intake_date").alias("day"))
+    assert [r.day for r in rows.collect()] == [s and columns.stamp_to_date(s) for s in stamps]
+    # parsing a text for every row takes most of the time of a large history
+    assert "gettimestamp" not in rows._jdf.queryExecution().optimizedPlan().toString().lower()
