@@ -34,6 +34,8 @@ LANES = 512
 STRETCH_STEPS = 256
 BLOCK_TOKENS = 1 << 20
 SHARD_DOCUMENTS = 4000
+#: Words whose ids a task keeps, about 200 bytes each.
+KEPT_WORDS = 600_000
 _LOWEST = np.uint64(1 << 31)
 _BLOCKS = ("shard long, shard_ids long, before long, doc_ids array<long>, lengths array<int>, table binary, "
            "words binary, states binary, word_ends binary, checksums binary")
@@ -150,7 +152,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
 
     @tidy
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number, held = text_encoder(definition), None, []
+        encoder, number, held = text_encoder(definition, KEPT_WORDS), None, []
         for batch in batches:
             shards, doc_ids, texts = (c.to_pylist() for c in batch.columns)
             for own, doc_id, ids in zip(shards, doc_ids, encoder.encode(texts), strict=True):

@@ -2,7 +2,8 @@
 
 Most words of a text occur again and again. A text is cut before spaces, each
 distinct stretch is encoded once and its ids are kept, so a text costs a lookup
-a word instead of a run of the tokenizer.
+a word instead of a run of the tokenizer. Arrow cuts many texts at a time, finds
+their distinct words and puts the ids together.
 """
 
 from __future__ import annotations
@@ -11,26 +12,30 @@ import json
 import os
 import re
 from codecs import charmap_decode
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import accumulate, chain, filterfalse, islice, pairwise
+from itertools import accumulate, chain, compress, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from exilio.llm.hashing import PIECE_BYTES
-
-#: Words whose ids a worker keeps; beyond it, half of them are dropped.
+#: About as many words' ids are kept by a worker; beyond it, those are dropped that did not occur lately.
 _KEPT_WORDS = 300_000
+#: Different runs of closing marks whose ids a worker keeps.
+_KEPT_CLOSINGS = 10_000
+#: Characters of the texts that are cut at a time.
+_PIECE_CHARS = 4 << 20
 #: Words that the tokenizer gets in one call where only letters matter.
 _LINE_WORDS = 200
 #: Characters after the last letter of a word that are always tokens of their own.
 CLOSING = ".,;:!?#$%&*"
-_CLOSED = re.compile(f"([{re.escape(CLOSING)}]+)")
-#: Latin letters, and then perhaps closing marks: the model needs neither patterns nor normalisation to cut such a word.
-_PLAIN = re.compile(f"[A-Za-zÀ-ÖØ-öø-ÿ]+[{re.escape(CLOSING)}]*").fullmatch
+#: Latin letters, perhaps after a line break, and then perhaps closing marks: the model needs neither patterns nor
+#: normalisation to cut such a word.
+_PLAIN = re.compile(f"(\n?[A-Za-zÀ-ÖØ-öø-ÿ]+)([{re.escape(CLOSING)}]*)").fullmatch
 #: From here on, lower case may depend on the letters around or take several characters.
 _FAR = re.compile("[\u0130-\U0010ffff]")
 #: A space with something other than white space on both sides: no token reaches over its left edge.
@@ -67,9 +72,9 @@ class CaseFolder:
 
 
 @lru_cache(maxsize=1)
-def text_encoder(definition: str) -> TextEncoder:
+def text_encoder(definition: str, kept_words: int | None = None) -> TextEncoder:
     """The encoder of this Python worker: what it has learned serves the worker's later tasks too."""
-    return TextEncoder(definition)
+    return TextEncoder(definition, kept_words)
 
 
 def _byte_names() -> str:
@@ -96,13 +101,16 @@ class TextEncoder:
     They may drop white space.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, kept_words: int | None = None) -> None:
+        self.kept_words = kept_words or _KEPT_WORDS
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.plain = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
         for tokenizer in (self.tokenizer, self.plain):
             tokenizer.no_truncation()
             tokenizer.no_padding()
         self.space = " " if self._ids(["a a"])[0] != b"".join(self._ids(["a", "a"])) else ""
+        #: Bytes of the ids of the line break that :meth:`_cut` puts before each text.
+        self.start = len(self._ids(["\n"])[0]) if self.space else 0
         self.fold = CaseFolder(definition)
         self.plain.normalizer, self.plain.pre_tokenizer = None, WhitespaceSplit()
         self.names = _byte_names()
@@ -110,8 +118,12 @@ class TextEncoder:
         self.mark, suffix = "\u0120" if self.space else "", json.loads(definition)["model"]["end_of_word_suffix"] or ""
         vocabulary = self.plain.get_vocab()
         self.edges = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.edges[[i for x, i in vocabulary.items() if (x.startswith(self.mark) if self.space else x.endswith(suffix))]] = True
+        self.edges[[i for x, i in vocabulary.items() if (
+            x.startswith(self.mark) or x == self.names[10] if self.space else x.endswith(suffix))]] = True
+        #: Ids of words that occurred lately, and of those before.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.closings: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -119,7 +131,7 @@ class TextEncoder:
         return _sliced(np.fromiter(chain.from_iterable(found), np.uint32, ends[-1]), ends)
 
     def _plain_ids(self, words: list[str]) -> list[bytes]:
-        """The ids of plain words, many at a time: the tokens themselves tell where a word starts or ends."""
+        """The ids of words of letters, many at a time: the tokens themselves tell where a word starts or ends."""
         lines = []
         for i in range(0, len(words), _LINE_WORDS):
             line = " ".join(words[i:i + _LINE_WORDS])
@@ -128,58 +140,71 @@ class TextEncoder:
             if not line.isascii():
                 line = charmap_decode(line.encode(), "strict", self.names)[0]
             if self.mark:
-                line = self.mark + line.replace(" ", " " + self.mark)
-            lines.append(_CLOSED.sub(r" \1", line))
+                # a line break takes the place of the space
+                line = (self.mark + line.replace(" ", " " + self.mark)).replace("\n", self.names[10])
+                line = line.replace(self.mark + self.names[10], self.names[10] + " ")
+            lines.append(line)
         ids = np.fromiter(chain.from_iterable(
             x.ids for x in self.plain.encode_batch_fast(lines, add_special_tokens=False)), np.uint32)
         edges = np.flatnonzero(self.edges[ids])
-        if self.space:
-            return _sliced(ids, [*edges.tolist(), len(ids)])
-        # closing marks have an end of their own
-        last = np.cumsum(np.fromiter((1 + (w[-1] in CLOSING) for w in words), np.int64, len(words))) - 1
-        return _sliced(ids, [0, *(edges[last] + 1).tolist()])
-
-    def _learn(self, words: Iterable[str]) -> None:
-        """Add ``words`` to the known ones. Where spaces count, a leading space marks a word without one before it."""
-        plain, other = [], []
-        for word in words:
-            (plain if _PLAIN(word) else other).append(word)
+        return _sliced(ids, [*edges.tolist(), len(ids)] if self.space else [0, *(edges + 1).tolist()])
+
+    def _closing_ids(self, marks: str) -> bytes:
+        if marks not in self.closings:
+            if len(self.closings) >= _KEPT_CLOSINGS:
+                self.closings.clear()
+            self.closings[marks] = np.array(self.plain.encode(marks, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.closings[marks]
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """The ids of each of many different words; those that are new become known, without their closing marks.
+
+        Where spaces count, there is one before each word, unless it starts with a line break or, as a mark, a space.
+        """
+        ids = list(map(self.known.get, words))
+        missing = [i for i, x in enumerate(ids) if x is None]
+        parts = [x.groups() if (x := _PLAIN(words[i])) else (words[i], None) for i in missing]
+        new = {stem: marks is not None for stem, marks in parts if stem not in self.known}
+        again = [stem for stem in new if stem in self.older]
+        for stem in again:
+            self.known[stem] = self.older[stem]
+            del new[stem]
+        plain, other = [w for w, x in new.items() if x], [w for w, x in new.items() if not x]
         self.known.update(zip(plain, self._plain_ids(plain), strict=True))
-        texts = [w[1:] if self.space and w[:1] == " " else self.space + w for w in other]
+        texts = [w if w[:1] == "\n" else w[1:] if w[:1] == " " else " " + w for w in other] if self.space else other
         self.known.update(zip(other, self._ids(texts), strict=True))
-
-    def _cut(self, text: str) -> list[str]:
-        """The text's words as keys of ``known``."""
+        for i, (stem, marks) in zip(missing, parts, strict=True):
+            ids[i] = self.known[stem] + self._closing_ids(marks) if marks else self.known[stem]
+        if len(self.known) > self.kept_words // 2:
+            self.known, self.older = {}, self.known
+        return ids
+
+    def _cut(self, texts: Sequence[str]) -> pa.ListArray:
+        """Each text's words as keys of ``known``; where spaces count, after a line break that is not in the text."""
         if not self.space:
-            return self.fold(text).replace("\n", " ").split(" ")
-        if _WIDE.search(text):
-            return _CUT.split(" " + text)
+            return pc.split_pattern(pa.array([self.fold(x).replace("\n", " ") for x in texts], pa.large_string()), " ")
         # a single line break is a token, and the word after it has no space before it
-        lines = [(" " + line).split(" ")[1:] for line in text.split("\n")]
-        for line in lines:
-            line[0] = " " + line[0]
-        return list(chain.from_iterable([*line, " \n"] for line in lines))[:-1]
+        wide = np.fromiter((_WIDE.search("\n" + x) is not None for x in texts), bool, len(texts))
+        cut = pc.split_pattern(pa.array(["\n" + x.replace("\n", " \n") for x in compress(texts, ~wide)], pa.large_string()), " ")
+        if not wide.any():
+            return cut
+        others = pa.array([["\n", *_CUT.split(" " + x)] for x in compress(texts, wide)], cut.type)
+        return pa.concat_arrays([cut, others]).take(pa.array(np.argsort(np.argsort(wide, kind="stable"))))
 
     def _few(self, texts: Sequence[str]) -> list[bytes]:
-        cut = list(map(self._cut, texts))
-        words = list(chain.from_iterable(cut))
-        ids = list(map(self.known.get, words))
-        missing = [i for i, x in enumerate(ids) if x is None]
-        new = {words[i] for i in missing}
-        self._learn(new)
-        for i in missing:
-            ids[i] = self.known[words[i]]
-        if len(self.known) > _KEPT_WORDS:
-            # what recurred just now comes first, so that words out of use move to the end and are dropped
-            order = dict.fromkeys(chain(filterfalse(new.__contains__, words), self.known))
-            self.known = {w: self.known[w] for w in islice(order, _KEPT_WORDS // 2)}
-        return [b"".join(ids[a:b]) for a, b in pairwise(accumulate(map(len, cut), initial=0))]
+        cut = self._cut(texts)
+        coded = cut.flatten().dictionary_encode()
+        ids = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        found = pa.array(ids, pa.large_binary()).take(coded.indices)
+        _, ends, raw = found.buffers()
+        bounds = np.frombuffer(ends, np.int64)[cut.value_lengths().to_numpy().cumsum()].tolist() if len(found) else []
+        raw = memoryview(raw or b"")
+        return [bytes(raw[a + self.start:b]) for a, b in pairwise([0, *bounds])]
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each of many different words, which are not kept."""
-        self.known.clear()
-        self._learn(set(words))
-        return [self.known[w] for w in words]
+        self.known, self.older = {}, {}
+        return self._look_up(words)
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers; none for a null text."""
@@ -188,7 +213,7 @@ class TextEncoder:
         for text in texts:
             held.append(text or "")
             size += len(held[-1])
-            if size > PIECE_BYTES:
+            if size > _PIECE_CHARS:
                 out += self._few(held)
                 held, size = [], 0
         return out + self._few(held)

@@ -202,6 +202,15 @@ def test_encoder_equals_the_tokenizer_on_mixed_characters(name, monkeypatch):
         assert encoder.encode(texts[i:i + 500]) == encoded(name, texts[i:i + 500])
 
 
+def test_encoder_learns_a_word_once(monkeypatch):
+    """With or without closing marks, at the start of a text or line or within; a word out of use is forgotten."""
+    encoder, learned = tokens.TextEncoder(tokens.tokenizer_definition("byte_bpe_50k.json"), 8), []
+    monkeypatch.setattr(encoder, "_plain_ids", lambda words, own=encoder._plain_ids: learned.extend(words) or own(words))
+    texts = ["One two.\nOne two, two!", "two One\nOne. two?!", "three four five six", "three seven eight nine ten", "three two"]
+    assert [encoder.encode([x])[0] for x in texts] == encoded("byte_bpe_50k.json", texts)
+    assert learned[:3] == ["\nOne", "two", "\ntwo"] and learned.count("two") == 2 and learned.count("\nthree") == 1
+
+
 def test_token_files_round_trip(spark, docs, scratch):
     token_files.write_token_files(docs, tokens.tokenizer_definition("byte_bpe_50k.json"), f"{scratch}/ids")
     found = by_id(token_files.read_token_files(spark, f"{scratch}/ids").collect())
