@@ -29,13 +29,13 @@ from exilio.llm.tokens import text_encoder
 END_ID = 2
 #: Frequencies of a table add up to this power of two.
 TABLE_BITS = 22
-LANES = 512
+LANES = 4096
 #: Tokens of each lane between two checkpoints, and stretches in a block.
-STRETCH_STEPS = 256
+STRETCH_STEPS = 128
 BLOCK_TOKENS = 1 << 20
 SHARD_DOCUMENTS = 4000
 #: Words whose ids a task keeps, about 200 bytes each.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 1_000_000
 _LOWEST = np.uint64(1 << 31)
 _BLOCKS = ("shard long, shard_ids long, before long, doc_ids array<long>, lengths array<int>, table binary, "
            "words binary, states binary, word_ends binary, checksums binary")

@@ -28,14 +28,13 @@ _KEPT_WORDS = 300_000
 #: Different runs of closing marks whose ids a worker keeps.
 _KEPT_CLOSINGS = 10_000
 #: Characters of the texts that are cut at a time.
-_PIECE_CHARS = 4 << 20
+_PIECE_CHARS = 8 << 20
 #: Words that the tokenizer gets in one call where only letters matter.
 _LINE_WORDS = 200
 #: Characters after the last letter of a word that are always tokens of their own.
 CLOSING = ".,;:!?#$%&*"
-#: Latin letters, perhaps after a line break, and then perhaps closing marks: the model needs neither patterns nor
-#: normalisation to cut such a word.
-_PLAIN = re.compile(f"(\n?[A-Za-zÀ-ÖØ-öø-ÿ]+)([{re.escape(CLOSING)}]*)").fullmatch
+#: Latin letters, perhaps after a line break: the model needs neither patterns nor normalisation to cut such a word.
+_PLAIN = re.compile("\n?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 #: From here on, lower case may depend on the letters around or take several characters.
 _FAR = re.compile("[\u0130-\U0010ffff]")
 #: A space with something other than white space on both sides: no token reaches over its left edge.
@@ -163,8 +162,15 @@ class TextEncoder:
         """
         ids = list(map(self.known.get, words))
         missing = [i for i, x in enumerate(ids) if x is None]
-        parts = [x.groups() if (x := _PLAIN(words[i])) else (words[i], None) for i in missing]
-        new = {stem: marks is not None for stem, marks in parts if stem not in self.known}
+        stems, new = [], {}
+        for i in missing:
+            stem = words[i].rstrip(CLOSING)
+            plain = _PLAIN(stem) is not None
+            if not plain:
+                stem = words[i]
+            stems.append(stem)
+            if stem not in self.known:
+                new[stem] = plain
         again = [stem for stem in new if stem in self.older]
         for stem in again:
             self.known[stem] = self.older[stem]
@@ -173,7 +179,8 @@ class TextEncoder:
         self.known.update(zip(plain, self._plain_ids(plain), strict=True))
         texts = [w if w[:1] == "\n" else w[1:] if w[:1] == " " else " " + w for w in other] if self.space else other
         self.known.update(zip(other, self._ids(texts), strict=True))
-        for i, (stem, marks) in zip(missing, parts, strict=True):
+        for i, stem in zip(missing, stems, strict=True):
+            marks = words[i][len(stem):]
             ids[i] = self.known[stem] + self._closing_ids(marks) if marks else self.known[stem]
         if len(self.known) > self.kept_words // 2:
             self.known, self.older = {}, self.known

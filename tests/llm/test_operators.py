@@ -231,7 +231,7 @@ def test_token_files_follow_the_ids(spark, docs, scratch, monkeypatch):
     assert found == sorted((r[0] for r in odd_rows()), key=lambda i: (i is not None, i))
 
 
-@pytest.mark.parametrize("count", [1, 511, 512, 513, 300_001])
+@pytest.mark.parametrize("count", [1, 511, 512, 513, 4095, 4096, 4097, 300_001, 1_200_001])
 def test_blocks_decode_from_every_checkpoint(count):
     ids = np.minimum(np.random.default_rng(count).zipf(1.3, count), 50_000).astype(np.uint32)
     symbols, frequencies = token_files.frequency_table(ids)
